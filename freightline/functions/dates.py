@@ -43,7 +43,7 @@ def _two_digits(year: Column) -> Column:
 
 def parse_date(c: ColumnOrName, fmt: str = "yyyyMMdd") -> Column:
     """Text to date; '', NULL and invalid dates give NULL."""
-    return F.try_to_date(col(c), F.lit(fmt))
+    return F.try_to_date(col(c), fmt)
 
 
 def reformat_date(c: ColumnOrName, src: str = "yyyyMMdd", dst: str = "dd.MM.yyyy") -> Column:

@@ -111,10 +111,13 @@ def row_number_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(*group).orderBy("_pid")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))) \
-                    .drop("_n")
-    cond = [ranged[g].eqNullSafe(offsets[g]) for g in group] + [ranged["_pid"] == offsets["_pid"]]
+    offsets = counts.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+        F.col("_pid").alias("_opid"),
+        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    cond.append(F.col("_pid") == F.col("_opid"))
     joined = ranged.join(F.broadcast(offsets), cond, "inner")
     return joined.select(
-        *[ranged[c] for c in df.columns],
-        (offsets["_off"] + ranged["_local"]).cast("int").alias(out))
+        *df.columns,
+        (F.col("_off") + F.col("_local")).cast("int").alias(out))
