@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightline.sources.sinks import work_dir
+
 
 def rows_at_extremes(df: DataFrame, keys: Sequence[str], ts: str, side: Column,
                      side_first_is_min: Column) -> DataFrame:
@@ -97,8 +99,11 @@ def row_number_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     A window partitioned by the group would send a whole group to one task.
     Instead the rows are range-partitioned on (group, order), so one group
     may span many tasks; each task numbers its rows in sorted order, and a
-    small table of per-task counts (one row per task and group) gives each
-    task its starting offset.  ``order`` must make rows unique within a group.
+    table of per-task counts gives each task its starting offset.  That
+    table has one row per task and group it holds -- at most the task count
+    plus the group count -- and is broadcast, so use this operator for a
+    bounded number of groups (such as the few very wide parents of a
+    hierarchy).  ``order`` must make rows unique within a group.
     """
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ranged = (df.repartitionByRange(*sort_cols)
@@ -106,18 +111,23 @@ def row_number_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id is (partition << 33) + position in partition.
+    # The numbered rows feed both the per-task counts and the final join, so
+    # they are checkpointed once: both branches then see the same task ids,
+    # however adaptive execution coalesces partitions or a lost task reruns.
+    work_dir(df.sparkSession)
     ranged = ranged.withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
-    counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1).checkpoint()
+    counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.min("_local").alias("_start"))
     w = (Window.partitionBy(*group).orderBy("_pid")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(
         *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
-        F.col("_pid").alias("_opid"),
+        F.col("_pid").alias("_opid"), "_start",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
     cond.append(F.col("_pid") == F.col("_opid"))
     joined = ranged.join(F.broadcast(offsets), cond, "inner")
     return joined.select(
         *df.columns,
-        (F.col("_off") + F.col("_local")).cast("int").alias(out))
+        (F.col("_off") + F.col("_local") - F.col("_start") + 1).cast("int").alias(out))
