@@ -79,13 +79,6 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
               .filter(F.col(rank_col) <= k))
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row through a constant equi-join key."""
-    return (df.withColumn("_one", F.lit(1))
-              .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-              .drop("_one"))
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first by ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)

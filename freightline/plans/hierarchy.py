@@ -106,7 +106,7 @@ def insert_bucket_level(used: DataFrame, buckets: DataFrame,
     leaf = F.lit("")
     for k in reversed(LEVELS):
         leaf = F.when(F.col("depth") == k, F.col(f"l{k}_id")).otherwise(leaf)
-    return blanked.select(F.coalesce(leaf, F.lit("")).alias("customer_id"),
+    return blanked.select(leaf.alias("customer_id"),
                           *[f"l{k}_{part}" for k in LEVELS for part in ("id", "name")])
 
 

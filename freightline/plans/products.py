@@ -171,7 +171,7 @@ def apply_unit_changes(current: DataFrame, materials: DataFrame, units: DataFram
                                    F.col("numerator").desc(), F.col("denominator").desc()])
     live_products = state.filter(~F.col("_deleted")).select("material_id")
     changed = latest_units.join(live_products, "material_id", "left_semi")
-    upserts = unit_factors(changed.filter(flag(F.col("change_code") != "D")))
+    upserts = unit_factors(changed.filter(~flag(F.col("change_code") == "D")))
     deleted_units = changed.select("material_id", "unit")
     deleted_products = state.filter("_deleted").select("material_id")
     kept = (current.join(deleted_products, "material_id", "left_anti")

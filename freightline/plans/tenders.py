@@ -28,7 +28,7 @@ from freightline.functions import codes
 from freightline.functions.columns import concat_key, flag, safe_ratio
 from freightline.functions.dates import hours_between, iso_week_key, iso_week_label
 from freightline.operators.graph import connected_components
-from freightline.operators.relational import attach_totals, rows_at_extremes, top_per_group
+from freightline.operators.relational import rows_at_extremes, top_per_group
 from freightline.sources.sinks import (
     merge_by_key, overwrite_table, read_before, table_dir, write_version,
 )
@@ -279,17 +279,17 @@ def complete_week_flags(fact: DataFrame, as_of: str = "2019-12-30") -> DataFrame
     """Whether each week is complete relative to ``as_of``.
 
     A week is complete when it is NULL or older than the newest week, or
-    when the newest week starts exactly on ``as_of``.  The newest week is
-    taken from the per-week counts, a table with one row per week.
+    when the newest week starts exactly on ``as_of``.  The newest week is a
+    scalar subquery over the per-week counts (one row per week), evaluated
+    once, so no join is needed.
     """
     weeks = fact.groupBy("week_start").agg(F.count(F.lit(1)).alias("rows"))
-    newest = weeks.agg(F.max("week_start").alias("_newest"))
+    newest = weeks.agg(F.max("week_start")).scalar()
     as_of_d = F.lit(as_of).cast("date")
-    return (attach_totals(weeks, newest)
-            .select("week_start",
-                    (F.col("week_start").isNull() | (F.col("week_start") < F.col("_newest"))
-                     | flag(F.col("_newest") == as_of_d)).alias("complete"),
-                    "rows"))
+    return weeks.select("week_start",
+                        (F.col("week_start").isNull() | (F.col("week_start") < newest)
+                         | flag(newest == as_of_d)).alias("complete"),
+                        "rows")
 
 
 def lane_top_carriers(scorecard: DataFrame, k: int = 3) -> DataFrame:
@@ -363,14 +363,13 @@ def approx_heavy_lanes(resolved: DataFrame, min_share: float = 0.01) -> DataFram
     """Lanes with at least ``min_share`` of all offers.
 
     Per-lane counts are exact (a partial aggregation); the overall count is
-    one more aggregate attached through a one-row broadcast.
+    a scalar subquery over those counts, which reuses their shuffle.
     """
     offers = with_lanes(resolved).filter(F.col("is_offer") & F.col("lane").isNotNull())
     per = offers.groupBy("lane").agg(F.count(F.lit(1)).alias("offers"))
-    total = per.agg(F.sum("offers").alias("_n"))
-    return (attach_totals(per, total)
-            .filter(F.col("offers") >= F.col("_n") * F.lit(min_share))
-            .select("lane", "offers", (F.col("offers") / F.col("_n")).alias("share")))
+    total = per.agg(F.sum("offers")).scalar()
+    return (per.filter(F.col("offers") >= total * F.lit(min_share))
+               .select("lane", "offers", (F.col("offers") / total).alias("share")))
 
 
 # --------------------------------------------------------------------------
