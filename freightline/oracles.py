@@ -38,6 +38,8 @@ STATEMENTS = {
     "customer_dimension": "customer_dimension",
     "product_barcodes": "product_barcodes",
     "duplicate_row_audit": "duplicate_row_audit",
+    "award_compliance": "award_compliance",
+    "cost_decomposition": "cost_decomposition",
 }
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")

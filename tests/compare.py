@@ -26,13 +26,9 @@ def _norm(v, digits: int):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (float, decimal.Decimal)):
+    if isinstance(v, (float, decimal.Decimal, int)):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return round(f, digits)
-    if isinstance(v, int):
-        return round(float(v), digits)
+        return "nan" if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -42,8 +38,15 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+def _key(row, digits: int):
+    return tuple((x is None, str(round(x, max(digits - 2, 0)) if isinstance(x, float) else x))
+                 for x in row)
+
+
+def _same(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=10.0 ** -digits)
+    return a == b
 
 
 def assert_same_rows(actual: DataFrame, con: duckdb.DuckDBPyConnection, sql: str,
@@ -55,9 +58,9 @@ def assert_same_rows(actual: DataFrame, con: duckdb.DuckDBPyConnection, sql: str
     assert sorted(actual.columns) == sorted(exp_cols), (actual.columns, exp_cols)
     got = [tuple(_norm(r[c], digits) for c in exp_cols) for r in actual.collect()]
     want = [tuple(_norm(v, digits) for v in r) for r in exp_rows]
-    got.sort(key=_key)
-    want.sort(key=_key)
+    got.sort(key=lambda r: _key(r, digits))
+    want.sort(key=lambda r: _key(r, digits))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n got {g}\nwant {w}"
+        assert all(_same(a, b, digits) for a, b in zip(g, w)), f"\n got {g}\nwant {w}"
     return len(got)

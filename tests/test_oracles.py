@@ -37,9 +37,15 @@ JOBS = {
     "customer_dimension": dimensions.customer_dimension_job,
     "product_barcodes": products.product_barcodes_job,
     "duplicate_row_audit": quality.duplicate_row_audit_job,
+    "award_compliance": awards.award_compliance_job,
+    "cost_decomposition": costs.cost_decomposition_job,
 }
 
 
+# Decimal results compared with DuckDB's double arithmetic, at fewer places.
+DIGITS = {"cost_decomposition": 4}
+
+
 def test_every_statement_has_a_job():
     assert set(oracles.STATEMENTS) == set(JOBS)
 
@@ -51,4 +57,5 @@ def test_query_matches_statement(spark, data_root, folder, name):
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} tables")
     con = duckdb_over(tables)
-    assert_same_rows(JOBS[name](spark, tables), con, oracles.statement(oracles.STATEMENTS[name]))
+    assert_same_rows(JOBS[name](spark, tables), con, oracles.statement(oracles.STATEMENTS[name]),
+                     digits=DIGITS.get(name, 6))
