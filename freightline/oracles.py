@@ -40,6 +40,15 @@ STATEMENTS = {
     "duplicate_row_audit": "duplicate_row_audit",
     "award_compliance": "award_compliance",
     "cost_decomposition": "cost_decomposition",
+    "tender_scorecard_detail": "tender_scorecard_detail",
+    "mask_mixed_customers": "mask_mixed_customers",
+    "complete_week_flags": "complete_week_flags",
+    "lane_top_carriers": "lane_top_carriers",
+    "unit_conversion_dimension": "unit_conversion_dimension",
+    "product_attribute_pivot": "product_attribute_pivot",
+    "cost_per_mile_by_lane": "cost_per_mile_by_lane",
+    "accessorial_spend": "accessorial_spend",
+    "hierarchy_buckets": "hierarchy_buckets",
 }
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
