@@ -30,7 +30,7 @@ from freightline.functions.dates import hours_between, iso_week_key, iso_week_la
 from freightline.operators.graph import connected_components
 from freightline.operators.relational import rows_at_extremes, top_per_group
 from freightline.sources.sinks import (
-    merge_by_key, overwrite_table, read_before, table_dir, write_version,
+    merge_by_key, overwrite_table, read_before, read_versions_before, table_dir, write_version,
 )
 from freightline.sources.tables import (
     TENDER_EVENTS_SCHEMA, conform_to_schema, read_table, table_path,
@@ -609,17 +609,16 @@ def apply_tender_batch(spark: SparkSession, root: str, batch: DataFrame,
                        calendar: DataFrame, version: int) -> DataFrame:
     """Merge ``batch`` into the tender fact kept as snapshots under ``root``.
 
-    ``root/events`` holds every event seen so far and ``root/fact`` the
-    fact.  Snapshot ``version`` of both is written from snapshot
-    ``version - 1``, so a replay of the same version after a failure
-    rewrites the same snapshot, and re-applying an already merged batch
-    changes nothing.
+    ``root/events`` is an append-only store with one folder per batch
+    version; ``root/fact`` holds one snapshot per version.  Only the
+    tenders the batch touches are re-resolved, reading their earlier events
+    from the store.  Snapshot ``version`` is written from the store and fact
+    before it, so replaying a version after a failure rewrites the same
+    folders, and re-applying an already merged batch changes nothing.
     """
-    events_schema = batch.schema
-    history = read_before(spark, f"{root}/events", events_schema, version)
+    history = read_versions_before(spark, f"{root}/events", batch.schema, version)
     fact_schema = tender_fact(batch.limit(0), calendar).schema
     fact = read_before(spark, f"{root}/fact", fact_schema, version)
     merged = upsert_tender_fact(fact, history, batch, calendar)
-    new_events = history.unionByName(batch).dropDuplicates()
-    write_version(new_events, f"{root}/events", version)
+    write_version(batch, f"{root}/events", version)
     return write_version(merged, f"{root}/fact", version)

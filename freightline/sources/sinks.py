@@ -79,10 +79,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> DataFr
     """Replace only the partitions present in ``df``; others stay as they were.
 
     Uses Spark's dynamic partition overwrite, so running the same batch
-    twice leaves the same table.
+    twice leaves the same table.  Rows are clustered by the partition value
+    first, so each value is written as one file rather than one per task.
     """
     spark = df.sparkSession
-    (df.write.mode("overwrite")
+    (df.repartition(partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
@@ -128,6 +129,15 @@ def read_before(spark: SparkSession, root: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(f"{root}/v={older[-1]}")
 
 
+def read_versions_before(spark: SparkSession, root: str, schema: T.StructType,
+                         version: int) -> DataFrame:
+    """The union of every complete snapshot older than ``version`` (an append-only store)."""
+    paths = [f"{root}/v={v}" for v in _versions(spark, root) if v < version]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
     """Write snapshot ``version`` (replacing a partial one) and read it back."""
     path = f"{root}/v={version}"
