@@ -2,8 +2,8 @@
 
 Both run a loop on the driver whose body is a DataFrame plan; the driver
 only reads one count per round to test for convergence.  Each round's
-result is checkpointed to the shared checkpoint folder, which cuts the
-lineage so that a lost executor recomputes one round, not the whole loop.
+result is written to the shared folder, which cuts the lineage so that a
+lost executor recomputes one round, not the whole loop.
 """
 
 from __future__ import annotations
@@ -11,43 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightline.sources.sinks import work_dir
+from freightline.sources.sinks import keep
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``edges`` holds undirected links.  Each round every vertex takes the
     smallest label among itself and its neighbours, then jumps to its
     label's label (pointer jumping), which shortens long chains quickly.
+    Labels only ever get smaller, so the loop ends by itself.
     Returns (vertex, component).
     """
-    work_dir(edges.sparkSession)
     e = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
               .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("v")).distinct() \
-                 .withColumn("c", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    both = keep(both)
+    labels = keep(both.select(F.col("a").alias("v")).distinct().withColumn("c", F.col("v")))
+    while True:
         via = (both.join(labels.withColumnRenamed("v", "b").withColumnRenamed("c", "cb"), "b")
                    .groupBy(F.col("a").alias("v")).agg(F.min("cb").alias("cn")))
         step = (labels.join(via, "v", "left")
                       .select("v", F.least("c", F.coalesce("cn", "c")).alias("c")))
         jump = (step.join(step.select(F.col("v").alias("c"), F.col("c").alias("cc")), "c", "left")
                     .select("v", F.least("c", F.coalesce("cc", "c")).alias("c")))
-        new = jump.checkpoint()
+        new = keep(jump)
         changed = (new.join(labels.withColumnRenamed("c", "old"), "v")
                       .filter(F.col("c") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("c").alias("component"))
+            return labels.select(F.col("v").alias("vertex"), F.col("c").alias("component"))
 
 
-def ancestor_closure(links: DataFrame, child: str = "child", parent: str = "parent",
-                     max_rounds: int = 1000) -> DataFrame:
+def ancestor_closure(links: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """All (node, ancestor, distance) pairs reachable upward through links.
 
     Semi-naive evaluation: each round extends only the pairs found in the
@@ -55,21 +51,21 @@ def ancestor_closure(links: DataFrame, child: str = "child", parent: str = "pare
     a round finds none.  Distance is the smallest number of steps; a node is
     never reported as its own ancestor, so cycles end.
     """
-    work_dir(links.sparkSession)
-    l = (links.select(F.col(child).alias("c"), F.col(parent).alias("p"))
-               .filter(F.col("c") != F.col("p")).distinct().checkpoint())
-    found = l.select(F.col("c").alias("node"), F.col("p").alias("ancestor"),
-                     F.lit(1).alias("distance")).checkpoint()
+    l = keep(links.select(F.col(child).alias("c"), F.col(parent).alias("p"))
+                  .filter(F.col("c") != F.col("p")).distinct())
+    found = l.select(F.col("c").alias("node"), F.col("p").alias("ancestor"), F.lit(1).alias("distance"))
     delta = found
-    for step in range(2, max_rounds + 2):
+    step = 1
+    while True:
+        step += 1
         ext = (delta.join(l, delta["ancestor"] == l["c"])
                     .select(delta["node"], l["p"].alias("ancestor"))
                     .filter(F.col("node") != F.col("ancestor"))
                     .distinct())
-        fresh = (ext.join(found, ["node", "ancestor"], "left_anti")
-                    .withColumn("distance", F.lit(step)).checkpoint())
+        fresh = keep(ext.join(found, ["node", "ancestor"], "left_anti")
+                        .withColumn("distance", F.lit(step)))
         if fresh.limit(1).count() == 0:
             break
-        found = found.unionByName(fresh).checkpoint()
+        found = found.unionByName(fresh)  # only the new pairs are written
         delta = fresh
     return found

@@ -58,6 +58,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/freightline/{label}/{uuid.uuid4().hex}"
 
 
+def keep(df: DataFrame, label: str = "steps") -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    This cuts the plan, so that later steps neither repeat the work before
+    them nor plan it again, and a lost executor costs only the step at hand.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_dir(spark: SparkSession, name: str) -> str:
     """Default location of a named output table."""
     return f"{work_dir(spark)}/freightline/tables/{name}"
