@@ -26,8 +26,10 @@ from freightline.llm.hashing import mix, pieces, word_hashes
 MAX_TRAINING = 5_000
 #: Taken off each count; counts of one vanish, which leaves them to the backoff.
 DISCOUNT = 1.0
+#: A pair has a probability of its own from this many contexts on; rarer ones say more about chance.
+MIN_PAIR = 5
 #: Differences above this mark an expression as typical of toxic text.
-STRONG = 2.0
+STRONG = 2.5
 
 _NO_WORD = np.uint64(0x5851F42D4C957F2D)
 
@@ -66,14 +68,16 @@ class _Model:
         self.words = words["word"].view(np.uint64)[order]
         shared = (words["contexts"][order] + 0.5) / (totals["contexts"] + 0.5 * totals["words"] + 1)
         self.rare = 0.5 / (totals["contexts"] + 0.5 * totals["words"] + 1)
-        self.own, self.left, self.unseen = [], [], []
-        for c in ("0", "1"):
-            n, total = words["n" + c][order].astype(float), max(totals["n" + c], 1.0)
-            kept = np.maximum(n - DISCOUNT, 0) / total
-            rest = max(1 - kept.sum(), 1e-6)
-            self.own.append(np.append(kept + rest * shared, rest * self.rare))
-            # What the pairs after a word leave to the backoff.
-            self.left.append(np.append(1 - words["after" + c][order] / np.maximum(words["as_before" + c][order], 1), 1.0))
+        counts = [words["n" + c][order].astype(float) for c in ("0", "1")]
+        kept = [np.maximum(n - DISCOUNT, 0) for n in counts]
+        if not (kept[0].sum() and kept[1].sum()):  # nothing to compare
+            kept = [kept[0] + kept[1]] * 2
+        # Both classes leave the same share to the backoff, so what neither knows scores alike.
+        rest = 1 - sum(k.sum() for k in kept) / max(totals["n0"] + totals["n1"], 1)
+        rest = min(max(rest, 1e-3), 1.0)
+        self.own = [np.append((1 - rest) * k / max(k.sum(), 1) + rest * shared, rest * self.rare) for k in kept]
+        both = lambda name: words[name + "0"][order] + words[name + "1"][order]
+        self.left = np.append(1 - both("after") / np.maximum(both("as_before"), 1), 1.0)
         order = np.argsort(pairs["pair"].view(np.uint64))
         self.pairs = pairs["pair"].view(np.uint64)[order]
         self.pair = [np.append(pairs["share" + c][order], 0.0) for c in ("0", "1")]
@@ -90,7 +94,7 @@ class _Model:
         """Per text: mean difference of log-likelihoods, and two measures of its strong expressions."""
         row, word, before, pair, _ = _grams(texts)
         w, b, p = self._find(self.words, word), self._find(self.words, before), self._find(self.pairs, pair)
-        plain, toxic = (self.pair[c][p] + np.maximum(self.left[c][b], 1e-3) * self.own[c][w] for c in (0, 1))
+        plain, toxic = (self.pair[c][p] + np.maximum(self.left[b], 1e-3) * self.own[c][w] for c in (0, 1))
         gain = np.log(toxic) - np.log(plain)
         strong = np.maximum(gain - STRONG, 0)
         n = np.maximum(np.bincount(row, minlength=len(texts)), 1)
@@ -141,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     words = as_word.join(as_before, "word", "left").fillna(0)
     totals = as_word.agg(F.count("*").alias("words"), F.sum("contexts").alias("contexts"),
                          F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).fillna(0).first().asDict()
-    often = pairs.filter("n0 > 1 or n1 > 1").join(as_before.select(
+    often = pairs.filter(F.greatest("n0", "n1") >= MIN_PAIR).join(as_before.select(
         F.col("word").alias("before"), "as_before0", "as_before1"), "before")
     shares = often.select("pair", *[(less(c) / F.greatest(F.col(f"as_before{c}"), F.lit(1))).alias(f"share{c}")
                                     for c in (0, 1)])
