@@ -22,15 +22,16 @@ _NOT_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]]
 _BYTES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _LOWER = _BYTES.copy()
 _LOWER[65:91] = _BYTES[97:123]
-#: Text handled at once; a longer text is handled alone.
-PIECE_BYTES = 8 << 20
+#: Text handled at once; a longer text is handled alone.  Small enough that numpy
+#: reuses memory instead of asking the system for new pages at every step.
+PIECE_BYTES = 1 << 20
 
 
 def _grown(n: int) -> int:
     return 1 << max(16, int(n - 1).bit_length())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     out = []
@@ -121,13 +122,14 @@ def word_hashes(texts: pa.Array, lower: bool = False, plain: bool = False) -> Wo
     return Words(stretches((_LOWER if lower else _BYTES)[raw], starts, ends), np.searchsorted(starts, rows))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str = "text",
+           size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text size."""
     for batch in batches:
         column = batch.column(text).cast(pa.large_string()).fill_null("")
         bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
         at = 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to

@@ -79,10 +79,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike(a: Column, b: Column) -> Column:
     """Whether so many of the minhashes agree that the sets may be similar enough.
 
-    Five standard deviations below the number expected at the threshold.
+    Four standard deviations below the number expected at the threshold.
     """
     n, p = 2 * HALVES * ROWS, PERCENT / 100
-    least = int(n * p - 5 * (n * p * (1 - p)) ** 0.5)
+    least = int(n * p - 4 * (n * p * (1 - p)) ** 0.5)
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) >= least
 
 
@@ -99,7 +99,8 @@ def _tables(reps: DataFrame) -> DataFrame:
     side = lambda first: F.filter("s", lambda x: (x["slot"] < HALVES) == F.lit(first))
     keys = keep(own.select("id", F.explode(side(True)).alias("a"), side(False).alias("bs"))
             .select("id", "a", F.explode("bs").alias("b"))
-            .select(F.xxhash64("a.slot", "a.value", "b.slot", "b.value").alias("key"), "id"))
+            .select(F.xxhash64("a.slot", "a.value", "b.slot", "b.value").alias("key"), "id",
+                    F.col("a.slot").alias("a"), (F.col("b.slot") - HALVES).alias("b")))
     company = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     return keep(keys.join(company, "key"))
 
@@ -151,10 +152,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = keep(members.join(groups, "id"))
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("key"))
-    open_tables = placed.join(split, "key", "left_semi").join(least, "id").select("key", "id", "component", "least")
+    signs = reps.groupBy("id").agg(F.min(F.struct("least", "halves")).alias("s")).select("id", "s.*")
+    open_tables = placed.join(split, "key", "left_semi").join(signs, "id") \
+                        .select("key", "a", "b", "id", "component", "least", "halves")
     x, y = open_tables.alias("x"), open_tables.alias("y")
+    # Of the tables that two documents share, the one of the first equal half-bands compares them.
+    first = lambda start: F.array_position(F.zip_with(F.slice("x.halves", start, HALVES), F.slice("y.halves", start, HALVES),
+                                                      lambda p, q: p == q), F.lit(True)) - 1
     across = keep(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                     & (F.col("x.id") < F.col("y.id")) & _alike(F.col("x.least"), F.col("y.least")))
+                     & (F.col("x.id") < F.col("y.id")) & (first(1) == F.col("x.a"))
+                     & (first(HALVES + 1) == F.col("x.b")) & _alike(F.col("x.least"), F.col("y.least")))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
               .join(spokes, ["a", "b"], "left_anti"))
     if across.limit(1).count():

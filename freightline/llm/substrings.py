@@ -32,6 +32,8 @@ BLOCK = 20
 _GRAM = 8
 #: A NULL id sorts after all others.
 _NO_ID = (1 << 63) - 1
+#: Bytes of text in which a task looks for repeats before it sends the rest on.
+_PIECE = 8 << 20
 #: Rows of the index parsed at once.
 _ROWS = 200_000
 
@@ -69,7 +71,7 @@ def _factors(doc: np.ndarray, start: np.ndarray, first: np.ndarray, block: int)
 def _index(block: int):
     """Tasks over texts: factors found within a piece, and the first occurrences that it sends on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=_PIECE):
             piece = piece.take(pa.array(np.argsort(piece.column("id").to_numpy(), kind="stable")))
             words = word_hashes(piece.column("text"))
             at = words.windows(block)
