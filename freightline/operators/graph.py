@@ -58,8 +58,8 @@ def ancestor_closure(links: DataFrame, child: str = "child", parent: str = "pare
     step = 1
     while True:
         step += 1
-        ext = (delta.join(l, delta["ancestor"] == l["c"])
-                    .select(delta["node"], l["p"].alias("ancestor"))
+        ext = (delta.alias("d").join(l.alias("l"), F.col("d.ancestor") == F.col("l.c"))
+                    .select("d.node", F.col("l.p").alias("ancestor"))
                     .filter(F.col("node") != F.col("ancestor"))
                     .distinct())
         fresh = keep(ext.join(found, ["node", "ancestor"], "left_anti")

@@ -186,15 +186,26 @@ def cost_decomposition(charges: DataFrame) -> DataFrame:
 
 
 def cost_reconciliation(charges: DataFrame) -> DataFrame:
-    """Per load: charged USD, decomposed total + unallocated, and their difference."""
-    d = decompose(_load_subsector_facts(charges))
-    per = d.groupBy("load_id").agg(
-        F.sum("charged").cast("decimal(38,8)").alias("charged"),
-        F.sum(F.col("total") + F.col("unallocated")).cast(D6).alias("allocated"),
-        F.count(F.lit(1)).alias("_rows"))
-    return per.select("load_id", "charged", "allocated",
-                      (F.col("charged") - F.col("allocated")).cast("decimal(38,8)")
-                      .alias("difference"), "_rows")
+    """Per load: charged USD, decomposed total + unallocated, and their difference.
+
+    The charges are summed from the lines themselves, not taken from the
+    decomposition, so a line that it loses or doubles shows as a difference.
+    A load on one side only counts as zero on the other.
+    """
+    usd = F.coalesce(F.col("cost_usd"), F.lit(0).cast("decimal(30,8)"))
+    charged = assigned_lines(charges).groupBy("load_id").agg(F.sum(usd).alias("charged"))
+    return compare_cost(charged, cost_decomposition(charges))
+
+
+def compare_cost(charged: DataFrame, decomposition: DataFrame) -> DataFrame:
+    """(load_id, charged) against the decomposition's totals of the same loads."""
+    allocated = decomposition.groupBy("load_id").agg(
+        F.sum(F.col("total") + F.col("unallocated")).alias("allocated"), F.count(F.lit(1)).alias("_rows"))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return charged.join(allocated, "load_id", "full").select(
+        "load_id", zero("charged").cast("decimal(38,8)").alias("charged"),
+        zero("allocated").cast(D6).alias("allocated"),
+        (zero("charged") - zero("allocated")).cast("decimal(38,8)").alias("difference"), zero("_rows").alias("_rows"))
 
 
 def check_reconciliation(recon: DataFrame, tolerance: float = 1e-6) -> None:
@@ -305,10 +316,10 @@ def subsector_cost(charges: DataFrame, tenders: DataFrame, locations: DataFrame,
     """The freight cost fact: one row per load and subsector plus one per voucher
     and subsector of unassigned lines.
 
-    Backfills, in order: a NULL contract rate before ``rate_cutover`` takes
-    the zone pair's historical rate (latest valid_to); a NULL destination
-    zone before ``dest_cutover`` takes the zone of a location with the
-    destination postal code, else the postal code; a blank origin zone takes
+    Backfills, in order: a NULL destination zone before ``dest_cutover`` takes
+    the zone of a location with the destination postal code, else the postal
+    code; a NULL contract rate before ``rate_cutover`` takes the historical
+    rate of the zone pair so completed (latest valid_to); a blank origin zone takes
     the zone of the origin location.  Ship-to is the tender's destination
     location (charge load ids carry one extra leading zero), else the
     largest stated ship-to with all zeros shown as ''.  Blank destination
@@ -320,33 +331,30 @@ def subsector_cost(charges: DataFrame, tenders: DataFrame, locations: DataFrame,
              .filter("_rn = 1").select(F.col("origin_zone").alias("_oz"),
                                        F.col("dest_zone").alias("_dz"),
                                        F.col("rate").alias("_hist_rate")))
+    postal_zone = (locations.filter(F.col("zone").isNotNull())
+                   .groupBy(F.col("postal").alias("_postal")).agg(F.min("zone").alias("_postal_zone")))
+    before = lambda day: flag(F.col("ship_date") < F.lit(day)) | F.col("ship_date").isNull()
+    a = a.join(postal_zone, a["dest_postal"] == postal_zone["_postal"], "left")
+    a = a.withColumn("_dest", F.when(F.col("dest_zone").isNull() & before(dest_cutover),
+                                     F.coalesce("_postal_zone", "dest_postal")).otherwise(F.col("dest_zone")))
     a = a.join(F.broadcast(rates), a["origin_zone"].eqNullSafe(rates["_oz"])
-               & a["dest_zone"].eqNullSafe(rates["_dz"]), "left")
-    early = flag(F.col("ship_date") < F.lit(rate_cutover)) | F.col("ship_date").isNull()
-    a = a.withColumn("contract_rate", F.when(F.col("contract_rate").isNull() & early,
+               & a["_dest"].eqNullSafe(rates["_dz"]), "left")
+    a = a.withColumn("contract_rate", F.when(F.col("contract_rate").isNull() & before(rate_cutover),
                                              F.col("_hist_rate").cast("decimal(30,8)"))
                                        .otherwise(F.col("contract_rate")))
-    attrs = a.groupBy("load_id", "subsector").agg(
-        F.max("origin_zone").alias("origin_zone"), F.max("origin_location").alias("origin_location"),
-        F.max("dest_zone").alias("dest_zone"), F.max("dest_postal").alias("dest_postal"),
+    facts = decompose(_load_subsector_facts_from(
+        a, F.max("origin_zone").alias("origin_zone"), F.max("origin_location").alias("origin_location"),
+        F.coalesce(F.max("dest_zone"), F.max("_dest")).alias("dest_zone"),
         F.max("carrier_name").alias("carrier_name"), F.max("currency").alias("currency"),
         F.max(F.when(F.col("ship_to").rlike("^[0-9]+$"), F.col("ship_to").cast("decimal(38,0)")))
          .alias("_num_ship_to"),
-        F.max(F.when(F.col("auction_flag") == "YES", 1).otherwise(0)).alias("auction_load"))
-    facts = decompose(_load_subsector_facts_from(a))
+        F.max(F.when(F.col("auction_flag") == "YES", 1).otherwise(0)).alias("auction_load")))
     loc_zone = locations.select(F.col("location_id").alias("_loc"), F.col("zone").alias("_loc_zone"))
-    postal_zone = (locations.filter(F.col("zone").isNotNull())
-                   .groupBy(F.col("postal").alias("_postal")).agg(F.min("zone").alias("_postal_zone")))
     tender_dest = (tenders.select(F.concat(F.lit("0"), F.col("load_id")).alias("load_id"),
                                   "dest_location")
                    .groupBy("load_id").agg(F.max("dest_location").alias("_tender_dest")))
-    out = facts.join(attrs, ["load_id", "subsector"])
-    out = out.join(tender_dest, "load_id", "left")
-    out = out.join(F.broadcast(loc_zone), out["origin_location"] == loc_zone["_loc"], "left")
-    out = out.join(F.broadcast(postal_zone), out["dest_postal"] == postal_zone["_postal"], "left")
-    early_dest = flag(F.col("first_ship_date") < F.lit(dest_cutover)) | F.col("first_ship_date").isNull()
-    dest = F.when(F.col("dest_zone").isNull() & early_dest,
-                  F.coalesce("_postal_zone", "dest_postal")).otherwise(F.col("dest_zone"))
+    out = facts.join(tender_dest, "load_id", "left")
+    out = out.join(loc_zone, out["origin_location"] == loc_zone["_loc"], "left")
     ship_to = F.coalesce(F.col("_tender_dest"), F.when(
         F.col("_num_ship_to") == 0, F.lit("")).otherwise(F.col("_num_ship_to").cast("string")))
     fact = out.select(
@@ -355,7 +363,7 @@ def subsector_cost(charges: DataFrame, tenders: DataFrame, locations: DataFrame,
         fiscal_year("first_ship_date").alias("fiscal_year"),
         F.when(is_blank("origin_zone"), F.col("_loc_zone")).otherwise(F.col("origin_zone"))
          .alias("origin_zone"),
-        F.when(is_blank(dest), "Undefined").otherwise(dest).alias("dest_zone"),
+        F.when(is_blank("dest_zone"), "Undefined").otherwise(F.col("dest_zone")).alias("dest_zone"),
         ship_to.alias("ship_to"), "carrier_name", "service", "freight_type", "country_to",
         F.col("contract_rate").cast("decimal(30,8)").alias("contract_rate"),
         F.col("fx").cast("double").alias("fx"), "share", "rule",
@@ -376,8 +384,8 @@ def subsector_cost(charges: DataFrame, tenders: DataFrame, locations: DataFrame,
     return fact.unionByName(voucher_rows)
 
 
-def _load_subsector_facts_from(lines: DataFrame) -> DataFrame:
-    """:func:`_load_subsector_facts` over already typed, assigned lines."""
+def _load_subsector_facts_from(lines: DataFrame, *more: Column) -> DataFrame:
+    """:func:`_load_subsector_facts` over already typed, assigned lines, with further aggregates."""
     grp = F.col("cost_group")
     usd = F.coalesce(F.col("cost_usd"), F.lit(0).cast("decimal(30,8)"))
     facts = lines.groupBy("load_id", "subsector").agg(
@@ -389,7 +397,7 @@ def _load_subsector_facts_from(lines: DataFrame) -> DataFrame:
         F.sum(F.when(grp == "FA_A", usd).otherwise(0)).alias("fa_a"),
         F.sum(F.when(grp == "FUEL", usd).otherwise(0)).alias("fuel"),
         F.sum(F.when(grp == codes.ACCESSORIAL_GROUP, usd).otherwise(0)).alias("accessorial"),
-        F.sum(usd).alias("charged"), F.count(F.lit(1)).alias("lines"))
+        F.sum(usd).alias("charged"), F.count(F.lit(1)).alias("lines"), *more)
     w = Window.partitionBy("load_id")
     return (facts.withColumn("load_steps", F.sum("subsector_steps").over(w))
                  .withColumn("share", F.try_divide(F.col("subsector_steps"), F.col("load_steps"))

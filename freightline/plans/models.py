@@ -38,29 +38,36 @@ def target_rate(train: DataFrame, key: Sequence[str] | str, label: str,
 
 
 def encode(df: DataFrame, train: DataFrame, label: str, keys: Sequence[str | Sequence[str]],
-           overall: float, leave_one_out: bool, strength: float = 20.0
+           overall: float, out_of_fold: bool, strength: float = 20.0, folds: int = 5
            ) -> tuple[DataFrame, list[str]]:
     """Add a smoothed training label rate per categorical key.
 
-    rate = (sum + strength * overall) / (count + strength).  For training
-    rows (``leave_one_out``) the row's own label is taken out of its sum and
-    count, so the encoding never contains the answer it is asked to predict.
+    rate = (sum + strength * overall) / (count + strength).  Training rows
+    (``out_of_fold``) are dealt into folds, and a row's rate comes from the
+    other folds.  Taking out the row's own label alone would not do: then a
+    rare key's rate is lower just where the label is 1, and gives it away.
     """
+    if out_of_fold:
+        fold = F.pmod(F.xxhash64(*train.columns), F.lit(folds)).alias("_fold")
+        df = train = train.select("*", fold)
     names = []
     prior = F.lit(strength * overall)
     for key in keys:
         ks = [key] if isinstance(key, str) else list(key)
         name = "rate_" + "_".join(ks)
         stats = target_rate(train, ks, label, name)
+        own = target_rate(train, [*ks, "_fold"], label, "own") if out_of_fold else None
         s = F.coalesce(F.col(f"_{name}_s"), F.lit(0)).cast("double")
         n = F.coalesce(F.col(f"_{name}_n"), F.lit(0)).cast("double")
-        if leave_one_out:
-            s, n = s - F.col(label), n - F.lit(1.0)
-        df = (df.join(stats, ks, "left")
+        df = df.join(stats, ks, "left")
+        if out_of_fold:
+            df = df.join(own, [*ks, "_fold"], "left")
+            s, n = s - F.coalesce("_own_s", F.lit(0)), n - F.coalesce("_own_n", F.lit(0))
+        df = (df
                 .withColumn(name, (s + prior) / (n + F.lit(strength)))
-                .drop(f"_{name}_s", f"_{name}_n"))
+                .drop(f"_{name}_s", f"_{name}_n", "_own_s", "_own_n"))
         names.append(name)
-    return df, names
+    return df.drop("_fold"), names
 
 
 def fit_predict(train: DataFrame, test: DataFrame, features: Sequence[str], label: str,
@@ -118,8 +125,8 @@ def acceptance_model(resolved: DataFrame, cutoff: dt.date = dt.date(2019, 7, 1))
     overall = train.agg(F.avg("label")).first()[0] or 0.0
     cats = ["carrier_id", "service", "lane", "origin_site", "weekday_name", "freight_type",
             ["carrier_id", "service"], ["carrier_id", "lane"]]
-    train_e, names = encode(train, train, "label", cats, overall, leave_one_out=True)
-    test_e, _ = encode(test, train, "label", cats, overall, leave_one_out=False)
+    train_e, names = encode(train, train, "label", cats, overall, out_of_fold=True)
+    test_e, _ = encode(test, train, "label", cats, overall, out_of_fold=False)
     numeric = ["distance", "award", "first_offer", "offer_hour", "cap"]
     train_e, test_e = train_e.withColumns(_fill(numeric)), test_e.withColumns(_fill(numeric))
     scored = fit_predict(train_e, test_e, names + numeric, "label")
@@ -158,8 +165,8 @@ def late_delivery_model(events: DataFrame, cutoff: dt.date = dt.date(2019, 7, 1)
     test = rows.filter(F.col("appointment") >= F.lit(cutoff))
     overall = train.agg(F.avg("label")).first()[0] or 0.0
     cats = ["carrier_id", "ship_to", "appt_weekday"]
-    train_e, names = encode(train, train, "label", cats, overall, leave_one_out=True)
-    test_e, _ = encode(test, train, "label", cats, overall, leave_one_out=False)
+    train_e, names = encode(train, train, "label", cats, overall, out_of_fold=True)
+    test_e, _ = encode(test, train, "label", cats, overall, out_of_fold=False)
     numeric = ["distance", "stages", "lead_days", "slack_days", "events", "customer"]
     train_e, test_e = train_e.withColumns(_fill(numeric)), test_e.withColumns(_fill(numeric))
     scored = fit_predict(train_e, test_e, names + numeric, "label")

@@ -46,8 +46,9 @@ def input_freshness(tables: dict[str, DataFrame], as_of: str = "2020-01-06",
 def load_completion(log: DataFrame, expected: DataFrame, as_of: str) -> DataFrame:
     """Per expected table: the latest load end and whether a load ended on or after ``as_of``."""
     per = log.groupBy("table_name").agg(F.max("load_end").alias("last_load_end"))
-    return (expected.select("table_name").distinct().join(per, "table_name", "left")
-            .select("table_name", "last_load_end",
+    e, p = expected.select("table_name").distinct().alias("e"), per.alias("p")
+    return (e.join(p, F.col("e.table_name").eqNullSafe(F.col("p.table_name")), "left")
+            .select("e.table_name", "last_load_end",
                     flag(F.col("last_load_end") >= F.lit(as_of).cast("timestamp_ntz"))
                     .alias("complete")))
 

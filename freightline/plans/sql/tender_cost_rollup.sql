@@ -4,5 +4,4 @@ SELECT carrier_id, service, lane, detail_lane, week_start,
        sum(unsourced) AS unsourced
 FROM ({resolved_tender_rows})
 WHERE event_type = 'TENDFRST' AND lane IS NOT NULL AND week_start IS NOT NULL
-  AND detail_lane IS NOT NULL
 GROUP BY ALL

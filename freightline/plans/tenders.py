@@ -254,7 +254,7 @@ def tender_cost_rollup(resolved: DataFrame) -> DataFrame:
     keys = ["carrier_id", "service", "lane", "detail_lane", "week_start"]
     first = with_lanes(resolved).filter(
         (F.col("event_type") == codes.FIRST_OFFER) & F.col("lane").isNotNull()
-        & F.col("detail_lane").isNotNull() & F.col("week_start").isNotNull())
+        & F.col("week_start").isNotNull())
     return first.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COST_COLUMNS])
 
 
@@ -351,11 +351,15 @@ def approx_response_latency_quantiles(events: DataFrame, accuracy: int = 10000)
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_lane_load_counts(resolved: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct loads (HyperLogLog++) and exact offers per lane and week."""
+def approx_lane_load_counts(resolved: DataFrame, bits: int = 14) -> DataFrame:
+    """Approximate distinct loads and exact offers per lane and week.
+
+    The sketch is exact for small groups, where one load more or less is a
+    large relative error, and within about 1% at 2**14 registers.
+    """
     lanes = with_lanes(resolved).filter(F.col("lane").isNotNull() & F.col("week_start").isNotNull())
     return lanes.groupBy("lane", "week_start").agg(
-        F.approx_count_distinct("load_id", rsd).alias("loads"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("load_id", bits)).alias("loads"),
         F.sum("total_count").cast("long").alias("offers"))
 
 
@@ -411,15 +415,17 @@ def carrier_shipment_dashboard(resolved: DataFrame, weeks: DataFrame,
                                locations: DataFrame) -> DataFrame:
     """Resolved events of the dashboard weeks with the destination's location.
 
-    Each week joins once (the week list is distinct).  Locations are a fixed
-    reference table and are broadcast.
+    Each week joins once (the week list is distinct).  Repeats are dropped by
+    all columns of the tender fact, so events that differ only in a column
+    which the dashboard doesn't show stay apart.
     """
     ev = (resolved.join(F.broadcast(weeks.select("week_start").distinct()), "week_start")
+                  .select(*FACT_COLUMNS, "postal_final").distinct()
                   .select("load_id", "carrier_id", "service", "event_type", "event_ts",
-                          "week_start", "postal_final").distinct())
+                          "week_start", "postal_final"))
     loc = locations.select(F.col("postal").alias("_postal"), "location_id", "location_name",
                            "state")
-    return (ev.join(F.broadcast(loc), ev["postal_final"] == loc["_postal"], "left")
+    return (ev.join(loc, ev["postal_final"] == loc["_postal"], "left")
               .drop("_postal"))
 
 

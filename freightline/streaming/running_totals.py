@@ -60,7 +60,9 @@ def row_digest(df: DataFrame) -> F.Column:
     The state store then holds 32 bytes per distinct row rather than the
     row itself.
     """
-    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # the default stops at milliseconds
+    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", "timestampFormat": micros,
+                                                    "timestampNTZFormat": micros}), 256)
 
 
 # --------------------------------------------------------------------------
