@@ -14,7 +14,11 @@ the full sets.  Not all pairs of a table are compared:
 * Then each table's hub, the member with the most company over all tables, is
   compared with every other member.  Copies of one text link to it or its like.
 * Only between members that this leaves in different groups are the other
-  pairs tried, and only those whose minhashes agree often enough.
+  pairs tried, and only those whose odd sketches allow a link.
+
+The odd sketch of a set is a row of bits in which each element flips one.  Two
+sketches differ in no more bits than their sets differ in elements, so the
+test never loses a link, and it stops nearly all pairs that are only alike.
 
 A link inside a group that is already connected would not change any result.
 """
@@ -38,12 +42,14 @@ SHINGLE = 5
 PERCENT = 85
 #: Half-bands per collection, and minhashes in each.
 HALVES, ROWS = 10, 3
+#: Bits of an odd sketch.
+BITS = 1024
 #: A NULL id sorts after all others.
 _NO_ID = (1 << 63) - 1
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, digest and minhashes of every text's set; zeros for a text without words."""
+    """Size, digest, half-bands and odd sketch of every text's set; zeros for a text without words."""
     for piece in pieces(batches):
         row, h = word_hashes(piece.column("text"), lower=True).shingles(SHINGLE)
         size = np.bincount(row, minlength=len(piece))
@@ -60,12 +66,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         halves = np.zeros((len(piece), 2 * HALVES), np.uint64)
         for k in range(ROWS):
             halves = mix(halves * np.uint64(31) + least[:, k::ROWS], 4)
+        flips = np.bincount(row * BITS + (mix(h, 8) % np.uint64(BITS)).astype(np.int64), minlength=len(piece) * BITS)
+        odd = np.packbits((flips & 1).astype(np.uint8).reshape(-1, BITS), axis=1).view(np.int64)
         lists = lambda a: pa.ListArray.from_arrays(
             pa.array(np.arange(0, a.size + 1, a.shape[1], np.int32)), pa.array(a.ravel()))
         yield pa.RecordBatch.from_arrays(
             [piece.column("id"), pa.array(size), *map(pa.array, digest.view(np.int64)),
-             lists(halves.view(np.int64)), lists((least >> np.uint64(33)).astype(np.int32))],
-            names=["id", "n", "set1", "set2", "halves", "least"])
+             lists(halves.view(np.int64)), lists(odd)], names=["id", "n", "set1", "set2", "halves", "odd"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,14 +83,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [piece.column("id"), pa.ListArray.from_arrays(bounds, pa.array(h.view(np.int64)))], names=["id", "shingles"])
 
 
-def _alike(a: Column, b: Column) -> Column:
-    """Whether so many of the minhashes agree that the sets may be similar enough.
-
-    Four standard deviations below the number expected at the threshold.
-    """
-    n, p = 2 * HALVES * ROWS, PERCENT / 100
-    least = int(n * p - 4 * (n * p * (1 - p)) ** 0.5)
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) >= least
+def _may_link(a: str, b: str) -> Column:
+    """Whether the sketches of ``a`` and ``b`` allow the similarity that a link takes."""
+    flipped = F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                          F.lit(0), lambda total, x: total + x)
+    return flipped * (100 + PERCENT) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - PERCENT)
 
 
 def _tables(reps: DataFrame) -> DataFrame:
@@ -132,36 +136,35 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
     signed = keep(texts.mapInArrow(_signatures, "id long, n long, set1 long, set2 long, halves array<long>, "
-                                           "least array<int>"))
+                                           "odd array<long>"))
     same = ["n", "set1", "set2"]
     reps = keep(signed.filter("n > 0").groupBy(*same)
-            .agg(F.min(F.struct("id", "halves", "least")).alias("r")).select(*same, "r.*"))
+            .agg(F.min(F.struct("id", "halves", "odd")).alias("r")).select(*same, "r.*"))
     members = _tables(reps)
     company = members.groupBy("id").agg(F.sum("members").alias("company"))
     hubs = (members.join(company, "id").groupBy("key")
             .agg(F.min(F.struct(-F.col("company"), "id")).alias("first")).select("key", F.col("first.id").alias("hub")))
-    least = reps.groupBy("id").agg(F.min("least").alias("least"))
-    side = lambda x: least.select(F.col("id").alias(x), F.col("least").alias(f"{x}_least"))
+    signs = reps.groupBy("id").agg(F.min(F.struct("n", "odd", "halves")).alias("sign"))
+    side = lambda x: signs.select(F.col("id").alias(x), F.col("sign").alias(f"{x}_sign"))
     spokes = keep(members.join(hubs, "key").filter("id != hub")
               .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-              .join(side("b"), "b").join(side("a"), "a").filter(_alike(F.col("a_least"), F.col("b_least")))
+              .join(side("b"), "b").join(side("a"), "a").filter(_may_link("a_sign", "b_sign"))
               .select("a", "b"))
     links = _confirmed(spokes, texts)
-    groups = _grouped(least.select("id"), links)
+    groups = _grouped(signs.select("id"), links)
 
     placed = keep(members.join(groups, "id"))
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("key"))
-    signs = reps.groupBy("id").agg(F.min(F.struct("least", "halves")).alias("s")).select("id", "s.*")
     open_tables = placed.join(split, "key", "left_semi").join(signs, "id") \
-                        .select("key", "a", "b", "id", "component", "least", "halves")
+                        .select("key", "a", "b", "id", "component", "sign")
     x, y = open_tables.alias("x"), open_tables.alias("y")
     # Of the tables that two documents share, the one of the first equal half-bands compares them.
-    first = lambda start: F.array_position(F.zip_with(F.slice("x.halves", start, HALVES), F.slice("y.halves", start, HALVES),
+    first = lambda start: F.array_position(F.zip_with(F.slice("x.sign.halves", start, HALVES), F.slice("y.sign.halves", start, HALVES),
                                                       lambda p, q: p == q), F.lit(True)) - 1
     across = keep(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                      & (F.col("x.id") < F.col("y.id")) & (first(1) == F.col("x.a"))
-                     & (first(HALVES + 1) == F.col("x.b")) & _alike(F.col("x.least"), F.col("y.least")))
+                     & (first(HALVES + 1) == F.col("x.b")) & _may_link("x.sign", "y.sign"))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
               .join(spokes, ["a", "b"], "left_anti"))
     if across.limit(1).count():
