@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightline.llm.text import let, text_digest, whole_row, words
+from freightline.llm.text import text_digest, whole_row, words
 from freightline.sources.sinks import keep
 
 #: Weights of the sources in order of their names, repeating.

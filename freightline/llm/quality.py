@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm.text import SPACE, let, whole_row, words
+from freightline.llm.text import let, whole_row, words
 
 #: n-gram hashes share this many counters.
 BUCKETS = 1 << 15
