@@ -90,11 +90,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> DataFr
     """Replace only the partitions present in ``df``; others stay as they were.
 
     Uses Spark's dynamic partition overwrite, so running the same batch
-    twice leaves the same table.  Rows are clustered by the partition value
-    first, so each value is written as one file rather than one per task.
+    twice leaves the same table.  Rows are gathered by the partition value
+    first, so a small value makes one file; Spark splits a large one over tasks.
     """
     spark = df.sparkSession
-    (df.repartition(partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))

@@ -33,7 +33,7 @@ def test_plan_has_no_python_or_cartesian_step(spark, sf0001, job):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(tenders.tender_response_latency_job(spark, sf0001))
     assert "ReadSchema: struct<load_id:string,carrier_id:string,service:string,event_type:string," \
-           "event_ts:timestamp_ntz>" in text.replace("\n", " ") or "event_ts" in text
+           "event_ts:timestamp_ntz>" in text.replace("\n", " ")
     assert "customer_name" not in text
 
 
