@@ -30,7 +30,8 @@ AROUND = (-2, -1, 1, 2)
 #: Passes of averaging, and the share of words predicted in training: every 8th, at another start in each pass.
 ROUNDS, STRIDE = 2, 8
 RATE = 0.5
-_AT_ONCE = 8192
+#: Words scored at once, words in a training step, and rows in one matrix product.
+_AT_ONCE, _STEP, _ROWS = 1024, 120, 64
 
 _SHAPES = ((len(AROUND), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 
@@ -58,18 +59,34 @@ def _context(classes: np.ndarray, words: Words, at: np.ndarray) -> np.ndarray:
     return np.where(inside, classes[np.clip(near, 0, len(classes) - 1)], CLASSES)
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` in products so small that BLAS starts no threads, which would take the cores of other tasks."""
+    out = np.empty((len(a), b.shape[1]), a.dtype)
+    whole = len(a) - len(a) % _ROWS
+    np.matmul(a[:whole].reshape(-1, _ROWS, a.shape[1]), b, out=out[:whole].reshape(-1, _ROWS, b.shape[1]))
+    np.matmul(a[whole:], b, out=out[whole:])
+    return out
+
+
 def _forward(net: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of all classes."""
+    """Hidden values and scores of all classes, the best of which is 0."""
     hidden = np.tanh(sum(net[0][k][context[:, k]] for k in range(len(AROUND))) + net[1])
-    out = hidden @ net[2] + net[3]
+    out = _product(hidden, net[2]) + net[3]
     out -= out.max(axis=1, keepdims=True)
-    return hidden, out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+    return hidden, out
+
+
+def _log_probability(net: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> np.ndarray:
+    out = _forward(net, context)[1]
+    own = out[np.arange(len(target)), target]
+    return own - np.log(np.exp(out, out=out).sum(axis=1))
 
 
 def _learn(net: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> None:
     """One step of gradient descent on a batch."""
-    hidden, logs = _forward(net, context)
-    wrong = np.exp(logs)
+    hidden, out = _forward(net, context)
+    wrong = np.exp(out, out=out)
+    wrong /= wrong.sum(axis=1, keepdims=True)
     wrong[np.arange(len(target)), target] -= 1
     wrong *= RATE / len(target)
     back = (wrong @ net[2].T) * (1 - hidden ** 2)
@@ -110,8 +127,8 @@ def train(docs: DataFrame, frequent: np.ndarray, text_col: str = "text") -> np.n
                 words = word_hashes(piece.column("text"), lower=True)
                 classes = _classes(words, known)
                 order = np.random.default_rng(skip).permutation(np.arange(skip, len(classes), STRIDE))
-                for i in range(0, len(order), 256):
-                    at = order[i:i + 256]
+                for i in range(0, len(order), _STEP):
+                    at = order[i:i + _STEP]
                     _learn(net, _context(classes, words, at), classes[at])
                 seen += len(order)
             if seen:
@@ -148,7 +165,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             classes, logs = _classes(words, known), np.empty(len(words.hashes))
             for i in range(0, len(classes), _AT_ONCE):
                 at = np.arange(i, min(i + _AT_ONCE, len(classes)))
-                logs[at] = _forward(net, _context(classes, words, at))[1][np.arange(len(at)), classes[at]]
+                logs[at] = _log_probability(net, _context(classes, words, at), classes[at])
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(np.diff(words.offsets)),
                  pa.array(np.bincount(words.rows(), logs, len(piece)).astype(float))], names=["id", "n_words", "log_likelihood"])
