@@ -49,6 +49,19 @@ STATEMENTS = {
     "cost_per_mile_by_lane": "cost_per_mile_by_lane",
     "accessorial_spend": "accessorial_spend",
     "hierarchy_buckets": "hierarchy_buckets",
+    "product_launch_dates": "product_launch_dates",
+    "product_coded_attributes": "product_coded_attributes",
+    "product_flags": "product_flags",
+    "product_lineage": "product_lineage",
+    "on_time_hub": "on_time_hub",
+    "shipment_metrics": "shipment_metrics",
+    "input_freshness": "input_freshness",
+    "carrier_reject_ranking": "carrier_reject_ranking",
+    "award_shortfall_ranking": "award_shortfall_ranking",
+    "canonical_parties": "canonical_parties",
+    "carrier_lane_dashboard": "carrier_lane_dashboard",
+    "hierarchy_ancestor_closure": "hierarchy_ancestor_closure",
+    "lane_network_components": "lane_network_components",
 }
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")

@@ -8,8 +8,8 @@ the award's own grain before summing over a lane.
 Scale notes.  The tariff report attaches a lane total to every line.  The
 lane is a function of the award grain, so both the per-award MAX and the
 per-lane SUM are windows inside one hash partitioning on
-(report_date, lane): one shuffle, no join back.  Compliance joins weekly
-tender groups to weekly lane awards on their full key; both sides are
+(report_date, lane): one shuffle, no join back.  Compliance groups tender rows
+first and then joins one weekly lane award to each group; both sides are
 aggregates, so Spark chooses the join and AQE can broadcast the award side
 when it proves small at run time.
 """
@@ -120,19 +120,23 @@ def weekly_lane_awards(tariff: DataFrame, calendar: DataFrame) -> DataFrame:
     return per.groupBy(*keys).agg(F.sum("_m").cast("decimal(38,4)").alias("award"))
 
 
+COMPLIANCE_KEYS = ("lane", "week_start", "carrier_id", "service")
+
+
+def with_award(rows: DataFrame, awards: DataFrame) -> DataFrame:
+    """Rows with the award of their lane, week, carrier and service, NULL where there is none."""
+    keyed = awards.select("lane", F.col("report_week").alias("week_start"),
+                          F.col("carrier8").alias("carrier_id"), "service", "award")
+    return rows.join(keyed, list(COMPLIANCE_KEYS), "left")
+
+
 def award_detail(resolved: DataFrame, awards: DataFrame) -> DataFrame:
     """Resolved tender rows with their lane's weekly award and labelled blank zones.
 
     Blank zones ('', NULL or the text 'NULL') read 'Undefined'.
     """
-    ev = resolved.withColumn("lane", compliance_lane())
-    a = awards.select(F.col("lane").alias("_lane"), F.col("report_week").alias("_week"),
-                      F.col("carrier8").alias("_carrier"), F.col("service").alias("_service"),
-                      "award")
-    cond = ((ev["lane"] == a["_lane"]) & (ev["week_start"] == a["_week"])
-            & (ev["carrier_id"] == a["_carrier"]) & (ev["service"] == a["_service"]))
     undefined = ("", "NULL")
-    return (ev.join(a, cond, "left").drop("_lane", "_week", "_carrier", "_service")
+    return (with_award(resolved, awards)
               .withColumn("origin_zone_label",
                           F.when(is_blank("origin_zone", undefined), "Undefined")
                            .otherwise(F.col("origin_zone")))
@@ -143,10 +147,7 @@ def award_detail(resolved: DataFrame, awards: DataFrame) -> DataFrame:
                                                    F.coalesce("event_type", F.lit("")))))
 
 
-COMPLIANCE_KEYS = ("lane", "week_start", "carrier_id", "service")
-
-
-def award_compliance(detail: DataFrame) -> DataFrame:
+def award_compliance(resolved: DataFrame, awards: DataFrame) -> DataFrame:
     """Offers, accepts, award and expected volume per lane, week, carrier and service.
 
     Daily allocation expects, per weekday, min(cap, that day's offers) where
@@ -156,12 +157,12 @@ def award_compliance(detail: DataFrame) -> DataFrame:
     NULL types.
     """
     aggs = [F.sum("total_count").alias("offers"), F.sum("accept_count").alias("accepts"),
-            F.max("award").alias("award"), F.min("allocation_type").alias("allocation_type")]
+            F.min("allocation_type").alias("allocation_type")]
     for name, short in codes.WEEKDAYS:
         aggs.append(F.sum(F.when(F.col("weekday_name") == name, F.col("total_count")))
                      .alias(f"_offers_{short}"))
         aggs.append(F.max(f"cap_{short}").alias(f"_cap_{short}"))
-    g = detail.groupBy(*COMPLIANCE_KEYS).agg(*aggs).filter(F.col("offers") > 0)
+    g = with_award(resolved.groupBy(*COMPLIANCE_KEYS).agg(*aggs).filter(F.col("offers") > 0), awards)
     daily_terms = []
     for _, short in codes.WEEKDAYS:
         offers_d = F.coalesce(F.col(f"_offers_{short}"), F.lit(0))
@@ -231,10 +232,12 @@ def _calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ship_calendar")
 
 
-def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _tenders_and_awards(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Resolved tender rows with their compliance lane, and the weekly lane awards."""
     cal = _calendar(spark, tables_dir)
     resolved = resolve_tenders(read_table(spark, tables_dir, "tender_events"), cal)
-    return award_detail(resolved, weekly_lane_awards(_tariff(spark, tables_dir), cal))
+    return (resolved.withColumn("lane", compliance_lane()),
+            weekly_lane_awards(_tariff(spark, tables_dir), cal))
 
 
 def tariff_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,17 +256,18 @@ def align_report_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def award_compliance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return award_compliance(_detail(spark, tables_dir))
+    return award_compliance(*_tenders_and_awards(spark, tables_dir))
 
 
 def award_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return overwrite_table(_detail(spark, tables_dir), table_dir(spark, "award_detail"))
+    return overwrite_table(award_detail(*_tenders_and_awards(spark, tables_dir)),
+                           table_dir(spark, "award_detail"))
 
 
 def award_detail_with_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = _detail(spark, tables_dir)
-    return award_detail_with_summary(detail, award_compliance(detail))
+    inputs = _tenders_and_awards(spark, tables_dir)
+    return award_detail_with_summary(award_detail(*inputs), award_compliance(*inputs))
 
 
 def award_shortfall_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return award_shortfall_ranking(award_compliance(_detail(spark, tables_dir)))
+    return award_shortfall_ranking(award_compliance(*_tenders_and_awards(spark, tables_dir)))

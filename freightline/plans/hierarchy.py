@@ -131,12 +131,10 @@ def customer_hierarchy(paths: DataFrame) -> DataFrame:
 
 def hierarchy_links(paths: DataFrame) -> DataFrame:
     """(child, parent) links between consecutive non-blank, different levels."""
-    links = None
-    for k in range(1, 12):
-        p, c = F.col(f"id_{k}"), F.col(f"id_{k + 1}")
-        ok = p.isNotNull() & c.isNotNull() & (p != "") & (c != "") & (p != c)
-        step = paths.filter(ok).select(c.alias("child"), p.alias("parent"))
-        links = step if links is None else links.unionByName(step)
+    steps = F.array(*[F.struct(F.col(f"id_{k + 1}").alias("child"), F.col(f"id_{k}").alias("parent"))
+                      for k in range(1, 12)])
+    links = paths.select(F.inline(steps)) \
+                 .filter((F.col("parent") != "") & (F.col("child") != "") & (F.col("parent") != F.col("child")))
     return links.distinct()
 
 

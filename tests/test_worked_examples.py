@@ -102,17 +102,21 @@ def test_lane_award_sums_each_award_once(spark):
 def test_daily_allocation_expected_volume(spark):
     """Monday to Wednesday caps 2, 2, NULL; offers 3, NULL, 1."""
     base = dict(lane="S1-S2", week_start=D(2019, 1, 7), carrier_id="1", service="TL",
-                award=Decimal("5"), allocation_type="Daily", cap_mon=2, cap_tue=2, cap_wed=None,
+                allocation_type="Daily", cap_mon=2, cap_tue=2, cap_wed=None,
                 cap_thu=None, cap_fri=None, cap_sat=None, cap_sun=None, accept_count=0)
     rows = [dict(base, weekday_name="Monday", total_count=1) for _ in range(3)]
     rows.append(dict(base, weekday_name="Wednesday", total_count=1))
     schema = ("lane string, week_start date, carrier_id string, service string, "
-              "award decimal(18,4), allocation_type string, cap_mon int, cap_tue int, "
+              "allocation_type string, cap_mon int, cap_tue int, "
               "cap_wed int, cap_thu int, cap_fri int, cap_sat int, cap_sun int, "
               "accept_count int, weekday_name string, total_count int")
     cols = [c.split()[0] for c in schema.split(", ")]
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
-    r = awards.award_compliance(df).collect()[0]
+    award = spark.createDataFrame(
+        [("S1-S2", D(2019, 1, 7), "1", "TL", Decimal("5"))],
+        "lane string, report_week date, carrier8 string, service string, award decimal(18,4)")
+    r = awards.award_compliance(df, award).collect()[0]
+    assert r.award == Decimal("5")
     assert r.expected_volume == Decimal("3.0000")
     assert r.shortfall is None
 
