@@ -33,6 +33,8 @@ CODED_ATTRIBUTES = tuple((f"Z{n:02d}", f"z{n:02d}") for n in range(1, 29))
 PACK_PAIRS = (("GU", "IT", "gu_in_it"), ("IT", "SW", "it_in_sw"), ("SW", "CS", "sw_in_cs"),
               ("IT", "CS", "it_in_cs"))
 FINISHED = "FERT"
+# Label of the classification characteristic that holds a pack's languages.
+PACK_LANGUAGE = "LANGUAGE ON PACK"
 
 
 def product_attribute_pivot(values: DataFrame, attributes=NAMED_ATTRIBUTES,
@@ -183,19 +185,69 @@ def apply_unit_changes(current: DataFrame, materials: DataFrame, units: DataFram
 # Product dimension
 
 
-def product_dimension(materials: DataFrame, units: DataFrame, values: DataFrame) -> DataFrame:
-    """One row per material joining the attribute, barcode, launch, pack and flag outputs.
+def classification_values(labels: DataFrame, characteristics: DataFrame, values: DataFrame,
+                          object_classes: DataFrame, class_characteristics: DataFrame,
+                          label: str = PACK_LANGUAGE) -> DataFrame:
+    """Comma-joined values per object for the characteristics that carry a label.
 
-    The short id is the last 8 characters of the 18-digit material id; the
-    English description is upper-cased.  Every part is an aggregate keyed
-    by material_id, so the joins are one-to-one.
+    A value counts if its object belongs to a class that offers the
+    characteristic, once however many such classes there are.  Values come in
+    order of their position; NULL ones are left out.  The label is looked up
+    first, so only its few characteristics meet the large tables.
+    """
+    wanted = characteristics.join(labels.filter(F.col("label") == label), "characteristic_name", "left_semi")
+    offered = class_characteristics.join(wanted, ["client", "characteristic_id"], "left_semi")
+    placed = object_classes.join(offered, ["client", "class_type", "class_id"])
+    found = (values.join(wanted, ["client", "characteristic_id"])
+                   .join(placed, ["client", "object_id", "class_type", "characteristic_id"], "left_semi"))
+    ordered = F.array_sort(F.collect_list(F.struct("position", "value")))
+    return found.groupBy("object_id", "characteristic_name").agg(
+        F.array_join(F.transform(ordered, lambda x: x["value"]), ",").alias("characteristic_value"))
+
+
+def planning_units(requests: DataFrame, settings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Parent planning node of each product with a posted request.
+
+    A region's settings name its planning hierarchy, and in that hierarchy
+    the product's own node, its id without leading zeros, hangs below the
+    planning unit.
+    """
+    posted = requests.filter(F.col("status") == "POSTED").select("material_id", "region").distinct()
+    hierarchies = settings.filter((F.col("screen") == "ATTRIBUTES") & (F.col("field") == "HIERARCHY_STUB")) \
+                          .select("region", "hierarchy_id")
+    parents = nodes.select("hierarchy_id", F.lpad("child_node", 18, "0").alias("material_id"),
+                           F.col("parent_node").alias("planning_unit"))
+    return (posted.join(hierarchies, "region").join(parents, ["hierarchy_id", "material_id"])
+                  .select("material_id", "region", "hierarchy_id", "planning_unit").distinct())
+
+
+def _listed(rows: DataFrame, key: str, value: str, alias: str) -> DataFrame:
+    """(material_id, alias): the distinct values of each key, sorted and joined by commas."""
+    return rows.groupBy(F.col(key).alias("material_id")).agg(
+        F.array_join(F.array_sort(F.collect_set(value)), ",").alias(alias))
+
+
+def product_dimension(materials: DataFrame, units: DataFrame, values: DataFrame,
+                      classifications: DataFrame, planning: DataFrame) -> DataFrame:
+    """One row per material with all that is known of it.
+
+    Joins decoded and coded attributes, launch dates, barcodes, pack ratios,
+    flags, the products it was copied from, the languages on the pack
+    (:func:`classification_values`) and its :func:`planning_units`.  The
+    short id is the last 8 characters of the 18-digit material id; the
+    English description is upper-cased.  Attribute columns are '' where a
+    material has other attributes only, and NULL where it has none.  Every
+    part is an aggregate keyed by material_id, so the joins are one-to-one.
     """
     base = latest_material_rows(materials).select(
         "material_id", F.right("material_id", F.lit(8)).alias("product_id"), "material_type",
         "product_group", F.upper("description_en").alias("description_en"), "description_fr",
         "purpose_code", "type_code")
-    parts = [product_attribute_pivot(values), product_barcodes(units), product_launch_dates(values),
-             product_pack_ratios(units), product_flags(materials)]
+    parts = [product_attribute_pivot(values, NAMED_ATTRIBUTES + LAUNCH_ATTRIBUTES + CODED_ATTRIBUTES),
+             product_barcodes(units), product_pack_ratios(units), product_flags(materials),
+             _listed(product_lineage(materials), "material_id", "copied_from", "copied_from"),
+             _listed(classifications, "object_id", "characteristic_value", "pack_languages"),
+             _listed(planning, "material_id", "planning_unit", "planning_unit")]
     out = base
     for p in parts:
         out = out.join(p, "material_id", "left")
@@ -242,10 +294,3 @@ def unit_conversion_dimension_job(spark: SparkSession, tables_dir: str) -> DataF
     dim = unit_conversion_dimension(_t(spark, tables_dir, "materials"),
                                     _t(spark, tables_dir, "material_units"))
     return overwrite_table(dim, table_dir(spark, "unit_conversion"))
-
-
-def product_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return product_dimension(_t(spark, tables_dir, "materials"),
-                             _t(spark, tables_dir, "material_units"),
-                             _t(spark, tables_dir, "material_values"))
-

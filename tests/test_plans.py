@@ -12,7 +12,7 @@ JOBS = [
     tenders.approx_heavy_lanes_job, tenders.carrier_shipment_dashboard_job,
     awards.award_compliance_job, awards.tariff_report_job, awards.award_detail_with_summary_job,
     costs.cost_decomposition_job, costs.subsector_cost_job, costs.charge_anomaly_scores_job,
-    shipments.on_time_hub_job, hierarchy.hierarchy_buckets_job, products.product_dimension_job,
+    shipments.on_time_hub_job, hierarchy.hierarchy_buckets_job, products.product_attribute_pivot_job,
     quality.duplicate_row_audit_job,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -42,3 +42,8 @@ def test_tender_resolution_shuffles_events_once(spark, sf0001):
     cal = spark.read.parquet(f"{sf0001}/ship_calendar.parquet")
     text = plan_text(tenders.resolve_tenders(events, cal))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_hierarchy_links_read_the_paths_once(spark, sf0001):
+    text = plan_text(hierarchy.hierarchy_links(spark.read.parquet(f"{sf0001}/hierarchy_paths.parquet")))
+    assert text.count("FileScan") == 1
