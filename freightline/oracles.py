@@ -34,6 +34,7 @@ STATEMENTS = {
     "auction_loads": "auction_loads",
     "appointment_span": "appointment_span",
     "on_time_by_carrier_week": "on_time_by_carrier_week",
+    "shipment_endpoints": "shipment_endpoints",
     "hierarchy_required_fields": "hierarchy_required_fields",
     "customer_dimension": "customer_dimension",
     "product_barcodes": "product_barcodes",

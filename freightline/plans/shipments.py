@@ -115,6 +115,37 @@ def on_time_hub(events: DataFrame, charges: DataFrame, tenders: DataFrame,
     return conform_to_schema(out, HUB_SCHEMA)
 
 
+def shipment_endpoints(events: DataFrame, tenders: DataFrame, locations: DataFrame) -> DataFrame:
+    """Where each shipment event's load starts and ends, and its planned end at either boundary.
+
+    The origin is the tender's origin zone where that names a site
+    ('SF_...'), else the ship-from site of the origin location.  The
+    destination is the ship-to customer, or for transport between plants the
+    name of the destination location.  The planned end shows on the first
+    and on the last event of a load and stage only, so each counts once in a
+    sum; ties go by sequence number.
+    """
+    per_load = tenders.groupBy("load_id").agg(
+        *[F.min(c).alias(c) for c in ("origin_zone", "origin_location", "dest_location")])
+    places = locations.groupBy("location_id").agg(F.min("ship_from_site").alias("site"),
+                                                  F.min("location_name").alias("name"))
+    place = lambda c, value: places.select(F.col("location_id").alias(c), F.col(value).alias(f"_{value}"))
+    ends = (per_load.join(place("origin_location", "site"), "origin_location", "left")
+                    .join(place("dest_location", "name"), "dest_location", "left")
+                    .select("load_id", "_name", F.when(F.col("origin_zone").startswith("SF_"), F.col("origin_zone"))
+                            .otherwise(F.col("_site")).alias("origin")))
+    order = [F.col(c) for c in ("event_time", "event_seq", "planned_end")]
+    group = Window.partitionBy("load_id", "stage")
+    at = lambda by: F.when(F.row_number().over(group.orderBy(*by)) == 1, F.col("planned_end"))
+    marked = events.withColumn("load_id", shipment_load_id()).withColumns({
+        "first_planned_end": at([c.asc_nulls_last() for c in order]),
+        "last_planned_end": at([c.desc_nulls_last() for c in order])})
+    return marked.join(ends, "load_id", "left").select(
+        *EVENT_KEYS, "load_id", "origin",
+        F.when(flag(F.col("ship_to").rlike("^[0-9]")), F.col("ship_to")).otherwise(F.col("_name")).alias("destination"),
+        "first_planned_end", "last_planned_end")
+
+
 def measured_shipments(events: DataFrame) -> DataFrame:
     """Per shipment: earliest appointment, latest delivery and carrier, when both dates read."""
     per = events.groupBy("shipment_id").agg(
@@ -164,5 +195,10 @@ def on_time_hub_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overwrite_table(hub, table_dir(spark, "on_time_hub"), schema=HUB_SCHEMA)
 
 
+def shipment_endpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipment_endpoints(_events(spark, tables_dir), read_table(spark, tables_dir, "tender_events"),
+                              read_table(spark, tables_dir, "locations"))
+
+
 def on_time_by_carrier_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return on_time_by_carrier_week(_events(spark, tables_dir))

@@ -33,6 +33,7 @@ JOBS = {
     "auction_loads": costs.auction_loads_job,
     "appointment_span": shipments.appointment_span_job,
     "on_time_by_carrier_week": shipments.on_time_by_carrier_week_job,
+    "shipment_endpoints": shipments.shipment_endpoints_job,
     "hierarchy_required_fields": hierarchy.hierarchy_required_fields_job,
     "customer_dimension": dimensions.customer_dimension_job,
     "product_barcodes": products.product_barcodes_job,
