@@ -105,19 +105,19 @@ def align_report_week(tariff: DataFrame, calendar: DataFrame) -> DataFrame:
 def weekly_lane_awards(tariff: DataFrame, calendar: DataFrame) -> DataFrame:
     """Award per compliance lane, week, carrier and service.
 
-    Only each week's latest report date counts.  The award is the SUM over
+    Of several report dates in a week, each lane, carrier and service takes
+    the latest on which it is listed itself.  The award is the SUM over
     zone and site pairs of the MAX award per lane, week, carrier (characters
     3-10 of the tariff carrier id) and service.
     """
     t = align_report_week(tariff.select(*TARIFF_COLUMNS), calendar)
-    latest = t.groupBy("report_week").agg(F.max("report_date").alias("report_date"))
-    t = t.join(F.broadcast(latest), ["report_week", "report_date"])
     t = t.withColumns({"lane": compliance_lane(),
                        "carrier8": F.substring("carrier_id", 3, 8)})
     keys = ["lane", "report_week", "carrier8", "service"]
-    per = t.groupBy(*keys, "origin_zone", "dest_zone", "origin_site", "dest_site") \
+    per = t.groupBy(*keys, "report_date", "origin_zone", "dest_zone", "origin_site", "dest_site") \
            .agg(F.max("award").alias("_m"))
-    return per.groupBy(*keys).agg(F.sum("_m").cast("decimal(38,4)").alias("award"))
+    per_date = per.groupBy(*keys, "report_date").agg(F.sum("_m").cast("decimal(38,4)").alias("award"))
+    return per_date.groupBy(*keys).agg(F.max_by("award", "report_date").alias("award"))
 
 
 COMPLIANCE_KEYS = ("lane", "week_start", "carrier_id", "service")

@@ -9,8 +9,6 @@ WITH ev AS (
     SELECT l.*, CASE WHEN dayofweek(l.report_date) = 1 THEN l.report_date
                      ELSE coalesce(c.week_start, l.report_date) END AS report_week
     FROM tariff_lines l LEFT JOIN ship_calendar c ON c.day = l.report_date
-), latest AS (
-    SELECT report_week, max(report_date) AS report_date FROM t GROUP BY ALL
 ), tl AS (
     SELECT t.*,
            substr(rtrim(replace(CASE WHEN origin_site IS NULL OR origin_site = '' THEN origin_zone ELSE origin_site END, '&', '')), 1, 20)
@@ -18,13 +16,15 @@ WITH ev AS (
            substr(rtrim(replace(CASE WHEN dest_site IS NULL OR dest_site = '' THEN dest_zone ELSE dest_site END, '&', '')), 1, 20)
            AS clane,
            substr(carrier_id, 3, 8) AS carrier8
-    FROM t JOIN latest USING (report_week, report_date)
+    FROM t
 ), m AS (
-    SELECT clane, report_week, carrier8, service, origin_zone, dest_zone, origin_site, dest_site,
+    SELECT clane, report_week, report_date, carrier8, service, origin_zone, dest_zone, origin_site, dest_site,
            max(award) AS a
     FROM tl GROUP BY ALL
 ), aw AS (
-    SELECT clane, report_week, carrier8, service, sum(a) AS award FROM m GROUP BY ALL
+    SELECT clane, report_week, carrier8, service, sum(a) AS award FROM m
+    GROUP BY clane, report_week, carrier8, service, report_date
+    QUALIFY row_number() OVER (PARTITION BY clane, report_week, carrier8, service ORDER BY report_date DESC) = 1
 ), g AS (
     SELECT e.clane AS lane, e.week_start, e.carrier_id, e.service,
            sum(e.total_count) AS offers, sum(e.accept_count) AS accepts,
