@@ -2,8 +2,9 @@
 
 Every word is predicted from the two words on either side by a small neural
 network, and the log-probabilities of a document's words add up to its score.
-The vocabulary is the most frequent words of the whole corpus; all others
-share a fixed number of hashed classes.
+The network's vocabulary is the most frequent words of the whole corpus; all
+others share a fixed number of hashed classes.  A word's probability is that of
+its class times its share of the class, from counts of all words of the corpus.
 
 Training runs over all documents: each task improves the network on its own
 texts with numpy, and Spark averages the parameters, weighted by words.  So
@@ -17,10 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.llm.hashing import Words, pieces, word_hashes
+from freightline.sources.sinks import keep
 
 #: Classes for frequent words and for all others, and one for beyond the text.
 FREQUENT, OTHER = 96, 32
@@ -32,6 +36,8 @@ ROUNDS, STRIDE = 2, 8
 RATE = 0.5
 #: Words scored at once, words in a training step, and rows in one matrix product.
 _AT_ONCE, _STEP, _ROWS = 1024, 120, 64
+#: Bytes of text whose distinct words are looked up together in the counts.
+_PIECE = 8 << 20
 
 _SHAPES = ((len(AROUND), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 
@@ -105,11 +111,35 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, n): the hash of every word of the documents and how often it occurs."""
+    return keep(docs.select(F.col(text_col).alias("text")).mapInArrow(_count, "word long, n long")
+                .groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _most_frequent(counts: DataFrame) -> np.ndarray:
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    return np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
+
+
 def frequent_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Hashes of the most frequent words of all documents, sorted; ties go by hash."""
-    top = (docs.select(F.col(text_col).alias("text")).mapInArrow(_count, "word long, n long")
-           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
-    return np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
+    return _most_frequent(word_counts(docs, text_col))
+
+
+def _log_shares(words: DataFrame, counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``words`` with log_share, the logarithm of each word's share of its hashed class.
+
+    Every count is raised by one, and one more stands for all words that the
+    counts lack, so that none has a probability of zero.
+    """
+    group = F.shiftrightunsigned("word", 40) % OTHER
+    known = frequent.view(np.int64).tolist()
+    totals = (counts.filter(~F.col("word").isin(known)).groupBy(group.alias("group"))
+              .agg((F.sum("n") + F.count("*")).alias("total")))
+    part = (F.coalesce("n", F.lit(0)) + 1) / (F.coalesce("total", F.lit(0)) + 1)
+    return (words.join(counts, "word", "left").withColumn("group", group)
+            .join(F.broadcast(totals), "group", "left").withColumn("log_share", F.log(part)))
 
 
 def train(docs: DataFrame, frequent: np.ndarray, text_col: str = "text") -> np.ndarray:
@@ -144,36 +174,63 @@ def train(docs: DataFrame, frequent: np.ndarray, text_col: str = "text") -> np.n
     return flat
 
 
+def _add_shares(docs: pa.Table, words: pa.Table) -> pa.Table:
+    """The documents of a piece, with the shares of their words added to their scores."""
+    share = np.zeros(len(words))
+    share[words.column("place").to_numpy()] = words.column("log_share").to_numpy()
+    places = docs.column("places")
+    rows = np.repeat(np.arange(len(docs)), pc.list_value_length(places).to_numpy())
+    more = np.bincount(rows, share[pc.list_flatten(places).to_numpy()], len(docs))
+    return pa.table([docs.column("id"), docs.column("n_words"), pa.array(docs.column("log_likelihood").to_numpy() + more)],
+                    names=["id", "n_words", "log_likelihood"])
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    model: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+                    model: tuple[np.ndarray, np.ndarray] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """id, n_words, log_likelihood (the sum over all words) and its mean per word.
 
-    ``model`` is (frequent words, parameters); without one it is trained on
-    the documents themselves.  NULL and empty texts have a sum of 0 and a NULL
-    mean.  Repeated rows are scored each.
+    ``model`` is (frequent words, parameters) and ``counts`` the result of
+    :func:`word_counts`; without them both come from the documents
+    themselves.  NULL and empty texts have a sum of 0 and a NULL mean.
+    Repeated rows are scored each.
     """
+    if counts is None:
+        counts = word_counts(docs, text_col)
     if model is None:
-        frequent = frequent_words(docs, text_col)
+        frequent = _most_frequent(counts)
         model = frequent, train(docs, frequent, text_col)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, flat = sent.value
-        net = _unpack(flat)
-        for piece in pieces(batches):
+        net, task = _unpack(flat), TaskContext.get().partitionId() << 32
+        for number, piece in enumerate(pieces(batches, size=_PIECE)):
             words = word_hashes(piece.column("text"), lower=True)
-            classes, logs = _classes(words, known), np.empty(len(words.hashes))
+            classes, logs, rows = _classes(words, known), np.empty(len(words.hashes)), words.rows()
             for i in range(0, len(classes), _AT_ONCE):
                 at = np.arange(i, min(i + _AT_ONCE, len(classes)))
                 logs[at] = _log_probability(net, _context(classes, words, at), classes[at])
+            rare = classes >= FREQUENT
+            distinct, places = np.unique(words.hashes[rare], return_inverse=True)
+            bounds = np.searchsorted(rows[rare], np.arange(len(piece) + 1)).astype(np.int32)
+            # The first document of a piece brings the words of all.
+            brought = np.full(len(piece) + 1, len(distinct), np.int32)
+            brought[0] = 0
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), pa.array(np.diff(words.offsets)),
-                 pa.array(np.bincount(words.rows(), logs, len(piece)).astype(float))], names=["id", "n_words", "log_likelihood"])
+                [pa.array(np.full(len(piece), task + number)), piece.column("id"), pa.array(np.diff(words.offsets)),
+                 pa.array(np.bincount(rows, logs, len(piece)).astype(float)),
+                 pa.ListArray.from_arrays(bounds, pa.array(places.astype(np.int32))),
+                 pa.ListArray.from_arrays(brought, pa.array(distinct.view(np.int64)))],
+                names=["piece", "id", "n_words", "log_likelihood", "places", "words"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-               .mapInArrow(run, f"id {kind}, n_words long, log_likelihood double") \
-               .withColumn("mean", F.try_divide("log_likelihood", "n_words"))
+    scored = keep(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"piece long, id {kind}, n_words long, log_likelihood double, places array<int>, words array<long>"))
+    words = scored.select(F.col("piece").alias("of"), F.posexplode("words").alias("place", "word"))
+    shares = _log_shares(words, counts, model[0]).select("of", "place", "log_share")
+    return (scored.drop("words").groupBy("piece").cogroup(shares.groupBy("of"))
+            .applyInArrow(_add_shares, f"id {kind}, n_words long, log_likelihood double")
+            .withColumn("mean", F.try_divide("log_likelihood", "n_words")))
 
 
 def pseudo_likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:

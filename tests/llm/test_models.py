@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from freightline.llm import decontamination, pseudo_likelihood, tokens, toxicity, urls
+from freightline.llm.hashing import word_hashes
 from tests.llm import brute
 
 
@@ -102,7 +104,30 @@ def test_pseudo_likelihood_prefers_real_order(spark, documents):
     words = F.split("text", "[ \n]+")
     by_chance = real.select("doc_id", F.array_join(F.transform(F.array_sort(F.transform(
         words, lambda w, i: F.struct(F.xxhash64(i).alias("h"), w.alias("w")))), lambda x: x["w"]), " ").alias("text"))
-    mean = lambda df: {r.id: r["mean"] for r in pseudo_likelihood.score_documents(df, model=model).collect()}
+    counts = pseudo_likelihood.word_counts(real)
+    mean = lambda df: {r.id: r["mean"] for r in pseudo_likelihood.score_documents(df, model=model, counts=counts).collect()}
     a, b = mean(real), mean(by_chance)
     assert np.mean([a[i] >= b[i] for i in a]) > 0.6
-    assert np.mean(list(a.values())) > -np.log(pseudo_likelihood.CLASSES)
+    # Better than equal chances for all classes, with each word's share of its class as it is.
+    known, seen = set(frequent.tolist()), {r.word % 2**64: r.n for r in counts.collect()}
+    group = lambda h: (h >> 40) % pseudo_likelihood.OTHER
+    total = Counter()
+    for h, n in seen.items():
+        total[group(h)] += (n + 1) * (h not in known)
+    share = lambda h: 0 if h in known else np.log((seen[h] + 1) / (total[group(h)] + 1))
+    texts = {r.doc_id: word_hashes(pa.array([r.text]), lower=True).hashes.tolist() for r in real.collect()}
+    assert np.mean([a[i] - np.mean([share(h) for h in w]) for i, w in texts.items()]) > -np.log(pseudo_likelihood.CLASSES)
+
+
+def test_every_word_has_its_own_probability(spark):
+    """Words of one class differ by how often the corpus has them."""
+    hashes = word_hashes(pa.array([" ".join(f"w{i}" for i in range(3000))])).hashes
+    one, two, new = np.flatnonzero((hashes >> np.uint64(40)) % np.uint64(pseudo_likelihood.OTHER) == 0)[:3]
+    common = " ".join(f"common{i} common{i}" for i in range(pseudo_likelihood.FREQUENT)) + " "
+    corpus = spark.createDataFrame([(common * 9 + f"w{one} " * 7 + f"w{two}",)], "text string")
+    frequent = pseudo_likelihood.frequent_words(corpus)
+    docs = spark.createDataFrame([(i, f"common1 w{w} common2") for i, w in enumerate((one, two, new))], "doc_id long, text string")
+    got = pseudo_likelihood.score_documents(docs, model=(frequent, pseudo_likelihood.train(corpus, frequent)),
+                                            counts=pseudo_likelihood.word_counts(corpus)).orderBy("id").collect()
+    a, b, c = (r.log_likelihood for r in got)
+    assert np.allclose([a - b, b - c], np.log([8 / 2, 2 / 1]))
