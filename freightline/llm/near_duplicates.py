@@ -3,9 +3,10 @@
 A document is the set of its distinct 5-word shingles.  Two small collections
 of half-bands are computed, each half-band a few minhashes; the table keys are
 all pairs of one half-band from either collection.  So 20 half-bands, 60
-minhashes, serve 100 tables of 6 minhashes each, which would otherwise take 600.  Two
-documents of similarity 0.85 miss all tables with a chance of about 1 in 7000;
-the chance falls steeply above that.
+minhashes, serve 100 tables of 6 minhashes each, which would otherwise take 600.
+There are as many half-bands as it takes for two documents that are just similar
+enough to miss all tables with a chance of at most 1 in 6700: 20 for a
+similarity of 0.85, 28 for 0.8.  The chance falls steeply above that.
 
 Documents that meet in a table are candidates; their links are confirmed on
 the full sets.  Not all pairs of a table are compared:
@@ -25,6 +26,7 @@ A link inside a group that is already connected would not change any result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,41 +40,48 @@ from freightline.operators.graph import connected_components
 from freightline.sources.sinks import keep
 
 SHINGLE = 5
-#: Link documents that share at least this percentage of their joint shingles.
+#: Unless told otherwise, link documents that share at least this percentage of their joint shingles.
 PERCENT = 85
-#: Half-bands per collection, and minhashes in each.
-HALVES, ROWS = 10, 3
+#: Minhashes in a half-band, and the largest chance that documents that should link share none of a collection.
+ROWS, MISS = 3, 7.4e-5
 #: Bits of an odd sketch.
 BITS = 1024
 #: A NULL id sorts after all others.
 _NO_ID = (1 << 63) - 1
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, digest, half-bands and odd sketch of every text's set; zeros for a text without words."""
-    for piece in pieces(batches):
-        row, h = word_hashes(piece.column("text"), lower=True).shingles(SHINGLE)
-        size = np.bincount(row, minlength=len(piece))
-        full = np.flatnonzero(size)
-        heads = np.searchsorted(row, full)
-        digest = np.zeros((2, len(piece)), np.uint64)
-        least = np.zeros((len(piece), 2 * HALVES * ROWS), np.uint64)
-        if len(full):
-            for k in (0, 1):
-                digest[k, full] = np.add.reduceat(mix(h, k + 1), heads)
-            for k in range(least.shape[1]):
-                factor = mix(np.array([k], np.uint64), 3)[0] | np.uint64(1)
-                least[full, k] = np.minimum.reduceat((h ^ (h >> np.uint64(k % 31 + 1))) * factor, heads)
-        halves = np.zeros((len(piece), 2 * HALVES), np.uint64)
-        for k in range(ROWS):
-            halves = mix(halves * np.uint64(31) + least[:, k::ROWS], 4)
-        flips = np.bincount(row * BITS + (mix(h, 8) % np.uint64(BITS)).astype(np.int64), minlength=len(piece) * BITS)
-        odd = np.packbits((flips & 1).astype(np.uint8).reshape(-1, BITS), axis=1).view(np.int64)
-        lists = lambda a: pa.ListArray.from_arrays(
-            pa.array(np.arange(0, a.size + 1, a.shape[1], np.int32)), pa.array(a.ravel()))
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("id"), pa.array(size), *map(pa.array, digest.view(np.int64)),
-             lists(halves.view(np.int64)), lists(odd)], names=["id", "n", "set1", "set2", "halves", "odd"])
+def half_bands(percent: int) -> int:
+    """Half-bands per collection that documents of this similarity need."""
+    return max(1, math.ceil(math.log(MISS) / math.log(1 - (min(percent, 99) / 100) ** ROWS)))
+
+
+def _signatures(n_halves: int):
+    """Tasks over texts: size, digest, half-bands and odd sketch of every text's set; zeros for a text without words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            row, h = word_hashes(piece.column("text"), lower=True).shingles(SHINGLE)
+            size = np.bincount(row, minlength=len(piece))
+            full = np.flatnonzero(size)
+            heads = np.searchsorted(row, full)
+            digest = np.zeros((2, len(piece)), np.uint64)
+            least = np.zeros((len(piece), 2 * n_halves * ROWS), np.uint64)
+            if len(full):
+                for k in (0, 1):
+                    digest[k, full] = np.add.reduceat(mix(h, k + 1), heads)
+                for k in range(least.shape[1]):
+                    factor = mix(np.array([k], np.uint64), 3)[0] | np.uint64(1)
+                    least[full, k] = np.minimum.reduceat((h ^ (h >> np.uint64(k % 31 + 1))) * factor, heads)
+            halves = np.zeros((len(piece), 2 * n_halves), np.uint64)
+            for k in range(ROWS):
+                halves = mix(halves * np.uint64(31) + least[:, k::ROWS], 4)
+            flips = np.bincount(row * BITS + (mix(h, 8) % np.uint64(BITS)).astype(np.int64), minlength=len(piece) * BITS)
+            odd = np.packbits((flips & 1).astype(np.uint8).reshape(-1, BITS), axis=1).view(np.int64)
+            lists = lambda a: pa.ListArray.from_arrays(
+                pa.array(np.arange(0, a.size + 1, a.shape[1], np.int32)), pa.array(a.ravel()))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id"), pa.array(size), *map(pa.array, digest.view(np.int64)),
+                 lists(halves.view(np.int64)), lists(odd)], names=["id", "n", "set1", "set2", "halves", "odd"])
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,14 +92,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [piece.column("id"), pa.ListArray.from_arrays(bounds, pa.array(h.view(np.int64)))], names=["id", "shingles"])
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether the sketches of ``a`` and ``b`` allow the similarity that a link takes."""
     flipped = F.aggregate(F.zip_with(f"{a}.odd", f"{b}.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                           F.lit(0), lambda total, x: total + x)
-    return flipped * (100 + PERCENT) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - PERCENT)
+    return flipped * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
 
 
-def _tables(reps: DataFrame) -> DataFrame:
+def _tables(reps: DataFrame, n_halves: int) -> DataFrame:
     """(key, id): the tables in which a document has company, one row each.
 
     Half-bands that nobody shares can't lead to a shared table, so only the
@@ -99,17 +108,17 @@ def _tables(reps: DataFrame) -> DataFrame:
     halves = reps.select("id", F.posexplode("halves").alias("slot", "value"))
     shared = halves.groupBy("slot", "value").agg(F.count("*").alias("n")).filter("n > 1")
     own = (halves.join(shared, ["slot", "value"], "left_semi").groupBy("id")
-           .agg(F.collect_list(F.struct("slot", "value")).alias("s")))  # at most 2 * HALVES each
-    side = lambda first: F.filter("s", lambda x: (x["slot"] < HALVES) == F.lit(first))
+           .agg(F.collect_list(F.struct("slot", "value")).alias("s")))  # at most 2 * n_halves each
+    side = lambda first: F.filter("s", lambda x: (x["slot"] < n_halves) == F.lit(first))
     keys = keep(own.select("id", F.explode(side(True)).alias("a"), side(False).alias("bs"))
             .select("id", "a", F.explode("bs").alias("b"))
             .select(F.xxhash64("a.slot", "a.value", "b.slot", "b.value").alias("key"), "id",
-                    F.col("a.slot").alias("a"), (F.col("b.slot") - HALVES).alias("b")))
+                    F.col("a.slot").alias("a"), (F.col("b.slot") - n_halves).alias("b")))
     company = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     return keep(keys.join(company, "key"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those (a, b) whose full shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = keep(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
@@ -117,7 +126,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (keep(pairs.join(side("b"), "b").join(side("a"), "a")
-            .filter(100 * both >= PERCENT * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")))
+            .filter(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")))
 
 
 def _grouped(ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -126,21 +135,24 @@ def _grouped(ids: DataFrame, links: DataFrame) -> DataFrame:
     return keep(ids.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          percent: int = PERCENT) -> DataFrame:
     """(id, n_shingles, component), one row per document.
 
+    Documents link that share at least ``percent`` of their joint shingles.
     The component is the smallest id that links lead to, the document's own
     included.  NULL texts and texts without words have no shingles and link
     with nothing.  Rows that share an id are one document and share a
     component.  NULL ids count as one document, the largest.
     """
+    n_halves = half_bands(percent)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    signed = keep(texts.mapInArrow(_signatures, "id long, n long, set1 long, set2 long, halves array<long>, "
-                                           "odd array<long>"))
+    signed = keep(texts.mapInArrow(_signatures(n_halves), "id long, n long, set1 long, set2 long, halves array<long>, "
+                                                     "odd array<long>"))
     same = ["n", "set1", "set2"]
     reps = keep(signed.filter("n > 0").groupBy(*same)
             .agg(F.min(F.struct("id", "halves", "odd")).alias("r")).select(*same, "r.*"))
-    members = _tables(reps)
+    members = _tables(reps, n_halves)
     company = members.groupBy("id").agg(F.sum("members").alias("company"))
     hubs = (members.join(company, "id").groupBy("key")
             .agg(F.min(F.struct(-F.col("company"), "id")).alias("first")).select("key", F.col("first.id").alias("hub")))
@@ -148,9 +160,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     side = lambda x: signs.select(F.col("id").alias(x), F.col("sign").alias(f"{x}_sign"))
     spokes = keep(members.join(hubs, "key").filter("id != hub")
               .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-              .join(side("b"), "b").join(side("a"), "a").filter(_may_link("a_sign", "b_sign"))
+              .join(side("b"), "b").join(side("a"), "a").filter(_may_link("a_sign", "b_sign", percent))
               .select("a", "b"))
-    links = _confirmed(spokes, texts)
+    links = _confirmed(spokes, texts, percent)
     groups = _grouped(signs.select("id"), links)
 
     placed = keep(members.join(groups, "id"))
@@ -160,15 +172,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         .select("key", "a", "b", "id", "component", "sign")
     x, y = open_tables.alias("x"), open_tables.alias("y")
     # Of the tables that two documents share, the one of the first equal half-bands compares them.
-    first = lambda start: F.array_position(F.zip_with(F.slice("x.sign.halves", start, HALVES), F.slice("y.sign.halves", start, HALVES),
+    first = lambda start: F.array_position(F.zip_with(F.slice("x.sign.halves", start, n_halves), F.slice("y.sign.halves", start, n_halves),
                                                       lambda p, q: p == q), F.lit(True)) - 1
     across = keep(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                      & (F.col("x.id") < F.col("y.id")) & (first(1) == F.col("x.a"))
-                     & (first(HALVES + 1) == F.col("x.b")) & _may_link("x.sign", "y.sign"))
+                     & (first(n_halves + 1) == F.col("x.b")) & _may_link("x.sign", "y.sign", percent))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
               .join(spokes, ["a", "b"], "left_anti"))
     if across.limit(1).count():
-        groups = _grouped(groups.select("id"), links.unionByName(_confirmed(across, texts)))
+        groups = _grouped(groups.select("id"), links.unionByName(_confirmed(across, texts, percent)))
 
     known = reps.select(*same, "id").join(groups, "id").select(*same, "component")
     own = lambda c: F.nullif(c, F.lit(_NO_ID))
@@ -177,13 +189,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         own(F.coalesce("component", "id")).alias("component"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         percent: int = PERCENT) -> DataFrame:
     """The documents, same columns, with one of each group: the one with the smallest id.
 
     Of rows that share an id one stays.
     """
     known = lambda c: F.coalesce(c, F.lit(_NO_ID))
-    gone = (near_duplicate_groups(docs, id_col, text_col).select(known(F.col("id")).alias("id"), "component")
+    gone = (near_duplicate_groups(docs, id_col, text_col, percent).select(known(F.col("id")).alias("id"), "component")
             .filter("component < id").select("id").distinct())
     rows = whole_row(docs).withColumn("id", known(F.col("doc")[id_col].cast("long")))
     return (rows.join(gone, "id", "left_anti").groupBy("id")
@@ -193,6 +206,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether the document is the one to keep."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return near_duplicate_groups(docs).select(
+    return near_duplicate_groups(docs, percent=85).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         F.col("id").eqNullSafe(F.col("component")).alias("kept"))

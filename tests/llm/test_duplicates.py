@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from freightline.llm import near_duplicates, substrings
 from tests.llm import brute
 
@@ -58,6 +59,24 @@ def test_near_duplicates(spark, copies, documents, tmp_path):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_similarity_is_a_setting(spark, copies):
+    rows = [(r.doc_id, r.text) for r in copies.collect()]
+    found = {}
+    for percent in (80, 85):
+        got = near_duplicates.near_duplicate_groups(copies, percent=percent).collect()
+        found[percent] = {r.id: (r.n_shingles, r.component) for r in got}
+        assert found[percent] == brute.near_groups(rows, percent)
+        assert 2 * (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.half_bands(percent) < 1 / 6700
+    assert found[80] != found[85]
+
+
+def test_corpus_drops_near_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    near = words[:30] + ["x"] + words[31:60] + ["y"] + words[61:]  # shares 90 of 110 shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "one two three four five six"
     rows = [(4, text, 1), (3, text, 2), (3, text, 2), (None, text, 3), (7, None, 4), (None, None, 5), (8, "", 6)]
