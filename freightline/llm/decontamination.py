@@ -7,8 +7,8 @@ because two fingerprints that differ in at most 23 bits differ in at most two
 bits of some byte.  The weighted similarity of the full shingle sets then
 decides.  A shingle weighs less the more items share it.
 
-Only windows that hold a shingle of an item of their length, at its place in
-the item, are fingerprinted: any other one has a similarity of zero with it.
+Only windows that hold enough of an item of their length are fingerprinted,
+wherever in the window its shingles lie: any other one is not similar enough.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ MIN_SIMILARITY = 0.8
 RADIUS = 23
 #: Items sent to the executors at once; more are handled in further blocks.
 BLOCK = 20_000
+#: Windows fingerprinted at once.
+_AT_ONCE = 1024
 
 _NEAR = np.array([[bin(a ^ b).count("1") <= RADIUS // 8 for b in range(256)] for a in range(256)])
 
@@ -49,11 +51,14 @@ class _Items:
         row, h = words.rows()[at], words.ngrams(at, SHINGLE)
         order = np.argsort(h, kind="stable")
         self.ids, self.size = ids, size
-        self.hash, self.item, self.place = h[order], row[order], (at - words.offsets[row])[order]
-        self.keys, first = np.unique(self.hash, return_index=True)
-        self.bounds = np.append(first, len(h))
-        owners = np.array([len(np.unique(self.item[a:b])) for a, b in zip(self.bounds, self.bounds[1:])])
-        self.weights = 1 / np.maximum(owners, 1)
+        hashes, self.item = h[order], row[order]  # of a stable sort: each shingle's items are in order
+        new = np.ones(len(h), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (self.item[1:] != self.item[:-1])
+        hashes, self.item = hashes[new], self.item[new]
+        self.keys, first = np.unique(hashes, return_index=True)
+        self.bounds = np.append(first, len(hashes))
+        self.weights = 1 / np.diff(self.bounds)
+        self.total = np.bincount(self.item, np.repeat(self.weights, np.diff(self.bounds)), len(ids))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys & np.uint64((1 << 20) - 1)] = True
         self.sets = {int(i): np.unique(h[row == i]) for i in np.unique(row)} if len(ids) < 200 else \
@@ -81,25 +86,53 @@ class _Items:
         return total(np.intersect1d(window, own, True)) / total(np.union1d(window, own))
 
 
+def _spread(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, ``n`` numbers each."""
+    return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _windows(items: _Items, row: np.ndarray, h: np.ndarray, begin: np.ndarray, least: float) -> np.ndarray:
+    """Item size, first shingle and text of all windows that hold the share ``least`` of an item's weight."""
+    hit, k = items.find(h)
+    order = np.argsort(k, kind="stable")
+    before = np.full(len(hit), -1)  # the last place of the same shingle
+    again = k[order][1:] == k[order][:-1]
+    before[order[1:][again]] = hit[order[:-1][again]]
+    n = items.bounds[k + 1] - items.bounds[k]
+    item, place, text = items.item[_spread(items.bounds[k], n)], np.repeat(hit, n), np.repeat(row[hit], n)
+    weight, before = np.repeat(items.weights[k], n), np.repeat(before, n)
+    need = lambda i: np.maximum(least * items.total[i] - 1e-6, 1e-6)
+    pair, number = np.unique(text * len(items.size) + item, return_inverse=True)
+    some = (np.bincount(number, weight, len(pair)) >= need(pair % len(items.size)))[number]
+    item, place, text, weight, before, number = (x[some] for x in (item, place, text, weight, before, number))
+    # A shingle counts once in a window: for those that begin after its last place and reach this one.
+    wide = items.size[item] - SHINGLE + 1
+    enter = np.maximum(np.maximum(before + 1, place - wide + 1), begin[text])
+    at, number, change = np.append(enter, place + 1), np.tile(number, 2), np.append(weight, -weight)
+    order = np.lexsort((at, number))
+    held, at, number = np.cumsum(change[order]), at[order], number[order]
+    item, text = np.tile(item, 2)[order], np.tile(text, 2)[order]
+    # A window may reach over the end of a text only if the text is shorter: then it is all of it.
+    last = np.maximum(begin[text], begin[text + 1] - (items.size[item] - SHINGLE + 1))
+    until = np.minimum(np.append(at[1:], 0), last + 1)
+    good = np.flatnonzero((held >= need(item)) & (np.append(number[1:], -1) == number) & (until > at))
+    n = until[good] - at[good]
+    return np.unique(np.stack([np.repeat(items.size[item[good]], n), _spread(at[good], n), np.repeat(text[good], n)]), axis=1)
+
+
 def _search(items: _Items, row: np.ndarray, at: np.ndarray, h: np.ndarray, begin: np.ndarray, least: float):
     """(text, item, first word, similarity) of windows that match items.
 
     ``row``, ``at`` and ``h``: text, word number and hash of each shingle;
     ``begin``: the first shingle of each text, and the end.
     """
-    hit, k = items.find(h)
-    n = items.bounds[k + 1] - items.bounds[k]
-    own = np.repeat(items.bounds[k], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    first = np.repeat(hit, n) - items.place[own]
-    text, size = np.repeat(row[hit], n), items.size[items.item[own]]
-    # A window may reach over an end of the text: then it is as much of it as there is.
-    first = np.clip(first, begin[text], np.maximum(begin[text], begin[text + 1] - (size - SHINGLE + 1)))
-    windows = np.unique(np.stack([size, first, text]), axis=1)
-    for length in np.unique(windows[0]):
-        _, heads, texts = windows[:, windows[0] == length]
+    windows = _windows(items, row, h, begin, least)
+    changes = np.flatnonzero(np.diff(windows[0])) + 1
+    for some in (x[:, i:i + _AT_ONCE] for x in np.split(windows, changes, axis=1) for i in range(0, x.shape[1], _AT_ONCE)):
+        length, (_, heads, texts) = some[0, 0], some
         tails = np.minimum(heads + length - SHINGLE + 1, begin[texts + 1])
         wide = tails - heads
-        inner = np.repeat(heads, wide) + np.arange(wide.sum()) - np.repeat(np.cumsum(wide) - wide, wide)
+        inner = _spread(heads, wide)
         prints = _fingerprints(h[inner], items.weigh(h[inner]), np.cumsum(wide) - wide)
         numbers, known = items.of_size[int(length)]
         for j, own_print in enumerate(prints):

@@ -58,6 +58,16 @@ def test_decontamination(spark, documents, data_root):
     assert {x.doc_id for x in left.collect()} == {x.doc_id for x in docs.collect()} - {d for d, _ in want}
 
 
+def test_item_whose_halves_changed_places(spark):
+    item = [f"w{i}" for i in range(50)]
+    filler = [f"x{i}" for i in range(80)]
+    docs = spark.createDataFrame([(1, " ".join(filler[:40] + item[25:] + item[:25] + filler[40:])), (2, " ".join(filler))],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", " ".join(item))], "item_id string, text string")
+    got = decontamination.find_contamination(docs, benchmark).collect()
+    assert [(r.id, r.start, round(r.similarity, 2)) for r in got] == [(1, 40, 0.84)]
+
+
 def test_token_tree_equals_new_count(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     count = lambda s: len(tokens._encoder(open(path, "rb").read()).encode_ordinary(s))
