@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.llm.hashing import mix, pieces, word_hashes
-from freightline.llm.text import whole_row
+from freightline.llm.text import text_digest, whole_row
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
@@ -189,12 +189,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      **settings) -> DataFrame:
-    """The documents, same columns, without those that hold a benchmark item."""
-    gone = find_contamination(docs, benchmark, id_col, text_col, **settings).select("id").distinct().alias("g")
-    rows = whole_row(docs).alias("d")
-    return rows.join(gone, F.col("d.doc")[id_col].eqNullSafe(F.col("g.id")), "left_anti").select("doc.*")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **settings) -> DataFrame:
+    """The documents, same columns, without those whose own text holds a benchmark item; ids may be NULL or repeat."""
+    texts = docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
+    gone = find_contamination(texts, benchmark, "digest", "text", **settings).select(F.col("id").alias("digest")).distinct()
+    rows = whole_row(docs).withColumn("digest", text_digest(F.col("doc")[text_col]))
+    return rows.join(gone, "digest", "left_anti").select("doc.*")
 
 
 def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

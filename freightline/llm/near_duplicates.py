@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.llm.hashing import mix, pieces, word_hashes
-from freightline.llm.text import whole_row
+from freightline.llm.text import WORD, text_digest, whole_row
 from freightline.operators.graph import connected_components
 from freightline.sources.sinks import keep
 
@@ -193,14 +193,24 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          percent: int = PERCENT) -> DataFrame:
     """The documents, same columns, with one of each group: the one with the smallest id.
 
-    Of rows that share an id one stays.
+    Only the texts decide what is a near copy, so ids may be NULL or repeat.
+    A NULL id sorts last.  Texts without words, NULL ones included, all stay.
     """
-    known = lambda c: F.coalesce(c, F.lit(_NO_ID))
-    gone = (near_duplicate_groups(docs, id_col, text_col, percent).select(known(F.col("id")).alias("id"), "component")
-            .filter("component < id").select("id").distinct())
-    rows = whole_row(docs).withColumn("id", known(F.col("doc")[id_col].cast("long")))
-    return (rows.join(gone, "id", "left_anti").groupBy("id")
-            .agg(F.min_by("doc", F.xxhash64("doc")).alias("doc")).select("doc.*"))
+    order = lambda c: F.coalesce(c.cast("long"), F.lit(_NO_ID))
+    texts = docs.select(order(F.col(id_col)).alias("first"), text_digest(F.col(text_col)).alias("digest"),
+                        F.col(text_col).alias("text"))
+    groups = (near_duplicate_groups(texts, "digest", "text", percent).filter("n_shingles > 0")
+              .select(F.col("id").alias("digest"), "component").distinct())
+    least = texts.groupBy("digest").agg(F.min("first").alias("first"))
+    placed = keep(groups.join(least, "digest"))
+    stays = (placed.groupBy("component").agg(F.min(F.struct("first", "digest")).alias("s"), F.count("*").alias("n"))
+             .filter("n > 1").select("component", F.col("s.digest").alias("stays")))
+    gone = placed.join(stays, "component").filter("digest != stays").select("digest")
+    text = F.col("doc")[text_col]
+    rows, worded = whole_row(docs), F.coalesce(text.rlike(WORD), F.lit(False))
+    one_each = (rows.filter(worded).withColumn("digest", text_digest(text)).join(gone, "digest", "left_anti")
+                .groupBy("digest").agg(F.min_by("doc", F.struct(order(F.col("doc")[id_col]), F.xxhash64("doc"))).alias("doc")))
+    return one_each.select("doc").unionByName(rows.filter(~worded)).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

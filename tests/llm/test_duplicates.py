@@ -7,7 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from freightline.llm import near_duplicates, substrings
+from freightline.llm import decontamination, near_duplicates, substrings
 from tests.llm import brute
 
 
@@ -83,4 +83,15 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component int")
     got = near_duplicates.drop_near_duplicates(docs)
     assert got.columns == docs.columns
-    assert sorted(r.component for r in got.collect()) == [2, 4, 6]
+    assert sorted(r.component for r in got.collect()) == [2, 4, 5, 6]
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    text = lambda c: " ".join(f"{c}{i}" for i in range(30))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (5, text("c")), (5, text("d")), (6, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(got, key=lambda r: r[1]) == [rows[0], rows[1], rows[3], rows[4]]
+    benchmark = spark.createDataFrame([("x", text("a")), ("y", text("c"))], "item_id string, text string")
+    left = decontamination.drop_contaminated(docs, benchmark).collect()
+    assert sorted((tuple(r) for r in left), key=lambda r: (r[1], r[0] or 0)) == [rows[1], rows[2], rows[4], rows[5]]
