@@ -126,7 +126,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text size."""
     for batch in batches:
-        column = batch.column(text).cast(pa.large_string()).fill_null("")
+        column = batch.column(text).cast(pa.large_binary()).fill_null(b"")
         bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
         at = 0
         while at < len(batch):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -91,3 +92,41 @@ def near_groups(docs, percent=85):
             x, y = sorted((find(a), find(b)))
             root[y] = x
     return {d: (len(s), find(d)) for d, s in sets.items()}
+
+
+def ranked(docs, items, k=10):
+    """docs, items: [(id, text)] -> [(item, rank, doc, score)] by scoring every document for every item."""
+    terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+",
+                                 re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
+    counts = [(d, c) for d, c in ((d, Counter(terms(t))) for d, t in docs) if c]
+    n, total = len(counts), sum(c.total() for _, c in counts)
+    holders, out = Counter(t for _, c in counts for t in c), []
+    for item, text in items:
+        weight = {t: math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) for t in set(terms(text))}
+        scores = []
+        for d, c in counts:
+            m = 10 + 90 * c.total() * n // total
+            score = sum(w * (10 ** 9 * c[t] // (1000 * c[t] + 8 * m)) for t, w in weight.items() if t in c)
+            if score > 0:
+                scores.append((-score, d is None, d))
+        out += [(item, i + 1, d, -s) for i, (s, _, d) in enumerate(sorted(scores)[:k])]
+    return out
+
+
+def trie(conversations):
+    """{id: [(role, text)]} -> rows of the prefix trie, from a dictionary of all prefixes."""
+    members, children, totals, out = {}, {}, {}, []
+    for c, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(c)
+    for prefix in members:
+        if prefix:
+            children.setdefault(prefix[:-1], []).append(prefix)
+    for p in sorted(members, key=len, reverse=True):
+        below = [totals[q] for q in children.get(p, ())]
+        own = (len(members[p]) - 1) * len(p[-1][1]) if p else 0
+        totals[p] = sum(b[0] for b in below) or 1, own + sum(b[1] for b in below)
+        ends = ",".join(str(c) for c in sorted(members[p]) if len(conversations[c]) == len(p))
+        out.append((min(members[p]), len(p), min(members[p[:-1]]) if p else None, len(members[p]), len(below),
+                    *totals[p], hashlib.sha256(ends.encode()).hexdigest()))
+    return out
