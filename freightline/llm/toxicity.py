@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from freightline.llm.hashing import mix, pieces, word_hashes
 
-#: Labelled texts that the models learn from: at most so many of each class.
-MAX_TRAINING = 5_000
+#: Labelled texts that the models learn from, at most: ordinary and toxic ones.  What is
+#: ordinary varies more than what is toxic, so it takes many more texts to know it.
+MAX_TRAINING = (40_000, 5_000)
 #: Taken off each count; counts of one vanish, which leaves them to the backoff.
 DISCOUNT = 1.0
 #: A pair has a probability of its own from this many contexts on; rarer ones say more about chance.
@@ -119,16 +120,16 @@ def held_out(id_col: str):
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          max_training: int = MAX_TRAINING) -> tuple[_Model, np.ndarray]:
+          max_training: tuple[int, int] = MAX_TRAINING) -> tuple[_Model, np.ndarray]:
     """Language models and the calibration, from labelled documents that are not held out.
 
     Of several labels of one document the highest counts.  The sample is
-    bounded, ``max_training`` documents per class with the smallest id hashes,
+    bounded, ``max_training`` ordinary and toxic documents with the smallest id hashes,
     so its ids and the counts that come of it fit the driver.
     """
     known = (labels.filter(~held_out(id_col) & F.col("toxic").isin(0, 1)).groupBy(F.col(id_col).alias("id"))
              .agg(F.max("toxic").cast("int").alias("toxic")).filter("id is not null"))
-    some = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(max_training) for c in (0, 1)]
+    some = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(max_training[c]) for c in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
                 .join(F.broadcast(some[0].unionByName(some[1])), "id") \
                 .withColumn("fit", F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 4)
