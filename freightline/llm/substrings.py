@@ -12,7 +12,9 @@ How it spreads over a cluster: a block belongs to the smallest hash among its
 row, and equal blocks always meet in one task.  Before that, each task finds
 the repeats within its own texts and sends only first occurrences on, so a
 passage that a third of all documents hold arrives once per piece of input, not
-once per document.
+once per document.  Where a common sequence goes on differently each time, its
+blocks would still meet in one task; a first pass finds such sequences, and
+their blocks are dealt by the hash of the whole block.
 """
 
 from __future__ import annotations
@@ -25,19 +27,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm.hashing import pieces, word_hashes
+from freightline.llm.hashing import Words, pieces, word_hashes
+from freightline.sources.sinks import keep
 
 #: Words in a block: the shortest duplicate.
 BLOCK = 20
 _GRAM = 8
-#: A NULL id sorts after all others.
-_NO_ID = (1 << 63) - 1
+#: NULL ids become numbers from here on, one for each text, after all other ids.
+_NO_ID = (1 << 63) - (1 << 40)
+#: A sequence is common from so many rows on, or from this share of all rows.
+_COMMON, _COMMON_SHARE = 5_000, 1e-5
 #: Bytes of text in which a task looks for repeats before it sends the rest on.
 _PIECE = 8 << 20
 #: Rows of the index parsed at once.
 _ROWS = 200_000
 
-_FACTORS = "id long, start int, stop int, ref_id long, ref_start int"
+_FACTORS = "id long, start long, stop long, ref_id long, ref_start long"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,20 +73,66 @@ def _factors(doc: np.ndarray, start: np.ndarray, first: np.ndarray, block: int)
     return [d[head], s[head], s[last] + block, rd[head], rs[head]]
 
 
-def _index(block: int):
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """id, text, and own: a number that tells apart texts which share an id."""
+    digest = F.xxhash64(F.col(text_col))
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID) + F.shiftrightunsigned(digest, 24)).alias("id"),
+                       F.col(text_col).alias("text"), digest.bitwiseAND(F.lit((1 << 31) - 1)).alias("own"))
+
+
+def _words(piece: pa.RecordBatch) -> Words:
+    """Word hashes of a large piece, computed in small ones, which takes far less memory."""
+    parts = [word_hashes(p.column("text")) for p in pieces([piece])]
+    ends = np.cumsum([0] + [len(p.hashes) for p in parts])
+    return Words(np.concatenate([p.hashes for p in parts]),
+                 np.concatenate([[0]] + [p.offsets[1:] + end for p, end in zip(parts, ends)]))
+
+
+def _keys(words: Words, at: np.ndarray, block: int) -> np.ndarray:
+    return _sliding_min(words.ngrams(np.arange(len(words.hashes) - _GRAM + 1), _GRAM), block - _GRAM + 1)[at]
+
+
+def _count_keys(block: int):
+    """Tasks over texts: how many rows each frequent key will have in a piece, and a NULL key for all of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, size=_PIECE):
+            words = _words(piece)
+            at = words.windows(block)
+            if len(at):
+                key = _keys(words, at, block)
+                key, n = np.unique(key[np.append(True, (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1))], return_counts=True)
+                often = n > max(2, _COMMON_SHARE * n.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([None, *key[often].view(np.int64).tolist()], pa.int64()),
+                     pa.array(np.append(n.sum(), n[often]))], names=["key", "n"])
+    return run
+
+
+def _common_keys(texts: DataFrame, block: int) -> np.ndarray:
+    """Keys of sequences that a large share of all rows hold; at most 1 / _COMMON_SHARE of them."""
+    counts = keep(texts.select("text").mapInArrow(_count_keys(block), "key long, n long").groupBy("key")
+                  .agg(F.sum("n").alias("n")), "keys")
+    total = counts.filter("key is null").agg(F.sum("n")).first()[0] or 0
+    common = counts.filter(F.col("key").isNotNull() & (F.col("n") > max(_COMMON, _COMMON_SHARE * total)))
+    return np.sort(np.array([r.key for r in common.collect()], np.int64).view(np.uint64))
+
+
+def _index(block: int, common: np.ndarray):
     """Tasks over texts: factors found within a piece, and the first occurrences that it sends on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, size=_PIECE):
-            piece = piece.take(pa.array(np.argsort(piece.column("id").to_numpy(), kind="stable")))
-            words = word_hashes(piece.column("text"))
+            piece = piece.take(pc.sort_indices(piece, [("id", "ascending"), ("own", "ascending")]))
+            words = _words(piece)
             at = words.windows(block)
             if not len(at):
                 continue
             rows = words.rows()[at]
-            doc, start = piece.column("id").to_numpy()[rows], (at - words.offsets[rows]).astype(np.int32)
+            doc = piece.column("id").to_numpy()[rows]
+            # Texts that share an id are places of one document, far apart.
+            start = (at - words.offsets[rows]) + (piece.column("own").to_numpy()[rows] << 32)
             h = words.ngrams(at, block)
-            every = np.arange(len(words.hashes) - _GRAM + 1)
-            key = _sliding_min(words.ngrams(every, _GRAM), block - _GRAM + 1)[at]
+            key = _keys(words, at, block)
+            key = np.where(np.isin(key, common), h, key)
             order = np.argsort(h, kind="stable")
             first = _earliest(order, h[order][1:] == h[order][:-1])
             found = _factors(doc, start, first, block)
@@ -97,10 +148,10 @@ def _index(block: int):
             packed = np.ascontiguousarray(h[keep].view(np.uint8).reshape(-1, 8)[:, :6])
             bounds = np.append(head, len(at)).astype(np.int32) * 6
             blocks = pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
-            none = pa.nulls(len(head), pa.int32())
+            none = pa.nulls(len(head), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[head].view(np.int64)), pa.array(doc[head]), pa.array(start[head]), none,
-                 none.cast(pa.int64()), none, blocks], names=_INDEX_NAMES)
+                [pa.array(key[head].view(np.int64)), pa.array(doc[head]), pa.array(start[head]), none, none, none, blocks],
+                names=_INDEX_NAMES)
     return run
 
 
@@ -119,7 +170,7 @@ def _parse(block: int):
         h[:, :6] = np.frombuffer(column.buffers()[2], np.uint8)[bounds[0]:bounds[-1]].reshape(-1, 6)
         h = h.view(np.uint64).ravel()
         key, doc = np.repeat(key, n), np.repeat(doc, n)
-        start = np.repeat(start, n) + (np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)
+        start = np.repeat(start, n) + (np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n))
         both = h * np.uint64(0x9E3779B97F4A7C15) + key.view(np.uint64)
         order = np.argsort(both, kind="stable")
         k, g = key[order], h[order]
@@ -150,17 +201,20 @@ def duplicate_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       block: int = BLOCK) -> DataFrame:
     """Factors of at least ``block`` words that occur earlier in the corpus.
 
-    Returns id, start and stop (word numbers, stop exclusive), ref_id and
-    ref_start: where an earlier occurrence begins.  Long factors can come in
-    several adjoining or overlapping rows.  A NULL id counts as the largest
-    and is returned so, as 2**63 - 1.
+    Returns id, own, start and stop (word numbers, stop exclusive), ref_id, ref_own and
+    ref_start: where an earlier occurrence begins.  ``own`` tells apart texts that share
+    an id.  Long factors can come in several adjoining or overlapping rows.  NULL ids
+    come after all others, each text as a document of its own; they are returned as
+    numbers from 2**63 - 2**40 on.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
-                        F.col(text_col).alias("text"))
-    index = texts.mapInArrow(_index(block), "key long, id long, start int, stop int, ref_id long, "
-                                            "ref_start int, blocks binary")
-    return (index.repartition("key").sortWithinPartitions("key", "id", "start")
-            .mapInArrow(_parse(block), _FACTORS))
+    texts = _texts(docs, id_col, text_col)
+    index = texts.mapInArrow(_index(block, _common_keys(texts, block)), "key long, id long, start long, stop long, "
+                                                                        "ref_id long, ref_start long, blocks binary")
+    factors = (index.repartition("key").sortWithinPartitions("key", "id", "start")
+               .mapInArrow(_parse(block), _FACTORS))
+    place = lambda c: F.col(c).bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias(c)
+    return factors.select("id", F.shiftright("start", 32).alias("own"), place("start"), place("stop"),
+                          "ref_id", F.shiftright("ref_start", 32).alias("ref_own"), place("ref_start"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,16 +240,15 @@ def remove_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Each document without the words of its duplicate factors.
 
     Returns id, n_words, n_removed and text (the words kept, joined by
-    spaces).  NULL and empty texts have no words.  Rows that share an id are
-    one place in the order, so equal rows don't remove each other; if their
-    texts differ, the factors of both are removed from both.
+    spaces).  NULL and empty texts have no words.  Equal rows are one place in
+    the order, so they don't remove each other.  Different texts that share an
+    id, or have none, are ordered by a digest, and each loses only its own duplicates.
     """
-    spans = (duplicate_factors(docs, id_col, text_col, block).groupBy("id")
+    spans = (duplicate_factors(docs, id_col, text_col, block).groupBy("id", "own")
              .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
-                        F.col(text_col).alias("text"))
-    return texts.join(spans, "id", "left").mapInArrow(_cut, "id long, n_words long, n_removed long, text string") \
-                .withColumn("id", F.nullif("id", F.lit(_NO_ID)))
+    return (_texts(docs, id_col, text_col).join(spans, ["id", "own"], "left")
+            .mapInArrow(_cut, "id long, n_words long, n_removed long, text string")
+            .withColumn("id", F.when(F.col("id") < _NO_ID, F.col("id"))))
 
 
 def substring_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,30 @@ def test_substrings_of_repeated_rows_and_null_ids(spark):
     assert got == [(-1, 0), (-1, 30), (2, 0), (2, 0)]
 
 
+def test_texts_without_an_id_of_their_own_lose_only_their_duplicates(spark, monkeypatch):
+    text = lambda c, n: " ".join(f"{c}{i}" for i in range(n))
+    shared, rows = text("s", 30), []
+    for i in (None, 5):  # two texts for each id: one holds a passage of document 1, one is all its own
+        rows += [(i, f"{text(f'a{i}', 9)} {shared} {text(f'b{i}', 9)}", 30), (i, text(f"own{i}", 60), 0)]
+    docs = spark.createDataFrame([(1, shared, 0), *rows], "doc_id long, text string, want long").repartition(3)
+    for common in (5000, 0):  # with and without dealing every block by its whole hash
+        monkeypatch.setattr(substrings, "_COMMON", common)
+        got = substrings.remove_duplicates(docs).select("id", "n_words", "n_removed").collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(str((i, len(t.split()), n)) for i, t, n in [(1, shared, 0), *rows])
+
+
+def test_common_sequences_are_dealt_by_whole_blocks(spark, monkeypatch):
+    """Made-up texts: one sequence in all of them, which goes on differently or as in one other text."""
+    start = " ".join(f"s{i}" for i in range(12))
+    docs = [(i, f"{start} " + " ".join(f"w{i // 2}x{k}" for k in range(30))) for i in range(400)]
+    monkeypatch.setattr(substrings, "_COMMON", 10)
+    table = spark.createDataFrame(docs, "id long, text string").repartition(4)
+    assert len(substrings._common_keys(table, substrings.BLOCK))
+    got = substrings.remove_duplicates(table, "id").collect()
+    want = brute.substring_dedup(docs)
+    assert {r.id: (r.n_words, r.n_removed) for r in got} == {i: w[:2] for i, w in want.items()}
+
+
 def test_near_duplicates(spark, copies, documents, tmp_path):
     for i, docs in enumerate((copies, documents, documents.limit(0))):
         docs.write.parquet(f"{tmp_path}/{i}/documents.parquet")
