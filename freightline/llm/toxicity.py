@@ -35,6 +35,10 @@ STRONG = 2.5
 _NO_WORD = np.uint64(0x5851F42D4C957F2D)
 
 
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(3) + word, 5)
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Text, word, word before it, pair, and triple with the pair before it, of every word."""
     words = word_hashes(texts, lower=True, plain=True)
@@ -42,7 +46,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
     before[1:] = words.hashes[:-1]
     heads = words.offsets[:-1][np.diff(words.offsets) > 0]
     before[heads] = _NO_WORD
-    pair = mix(before * np.uint64(3) + words.hashes, 5)
+    pair = _pair(before, words.hashes)
     back = np.empty_like(pair)
     back[1:] = pair[:-1]
     back[heads] = _NO_WORD
@@ -50,15 +54,16 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Triples of words with the classes that they occur in, each once per piece of input."""
+    """Word pairs and what stands before them, with the classes that they occur in, each once per piece of input."""
     for piece in pieces(batches):
-        row, word, before, pair, triple = _grams(piece.column("text"))
+        row, word, before, _, triple = _grams(piece.column("text"))
         toxic = piece.column("toxic").to_numpy()[row]
         _, first, place = np.unique(triple, return_index=True, return_inverse=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x[first].view(np.int64)) for x in (word, before, pair, triple)]
+            [pa.array(x[first].view(np.int64)) for x in (word, before)]
+            + [pa.array((triple[first] >> np.uint64(33)).astype(np.int32))]  # enough to tell the contexts of one pair apart
             + [pa.array(np.bincount(place, toxic == c, len(first)) > 0) for c in (0, 1)],
-            names=["word", "before", "pair", "triple", "in0", "in1"])
+            names=["word", "before", "context", "in0", "in1"])
 
 
 class _Model:
@@ -79,8 +84,9 @@ class _Model:
         self.own = [np.append((1 - rest) * k / max(k.sum(), 1) + rest * shared, rest * self.rare) for k in kept]
         both = lambda name: words[name + "0"][order] + words[name + "1"][order]
         self.left = np.append(1 - both("after") / np.maximum(both("as_before"), 1), 1.0)
-        order = np.argsort(pairs["pair"].view(np.uint64))
-        self.pairs = pairs["pair"].view(np.uint64)[order]
+        pair = _pair(pairs["before"].view(np.uint64), pairs["word"].view(np.uint64))
+        order = np.argsort(pair)
+        self.pairs = pair[order]
         self.pair = [np.append(pairs["share" + c][order], 0.0) for c in ("0", "1")]
 
     @staticmethod
@@ -134,23 +140,27 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                 .join(F.broadcast(some[0].unionByName(some[1])), "id") \
                 .withColumn("fit", F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 4)
     pairs = (texts.filter("not fit").select("text", "toxic")
-             .mapInArrow(_count, "word long, before long, pair long, triple long, in0 boolean, in1 boolean")
-             .groupBy("triple", "pair", "word", "before").agg(F.max("in0").alias("in0"), F.max("in1").alias("in1"))
-             .groupBy("pair", "word", "before").agg(F.count_if("in0").alias("n0"), F.count_if("in1").alias("n1"))).cache()
-    less = lambda c: F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0))
-    as_word = pairs.groupBy("word").agg(F.count("*").alias("contexts"),
-                                         *[F.count_if(F.col(f"n{c}") > 0).alias(f"n{c}") for c in (0, 1)])
-    as_before = pairs.groupBy(F.col("before").alias("word")).agg(
-        *[F.sum(f"n{c}").alias(f"as_before{c}") for c in (0, 1)], *[F.sum(less(c)).alias(f"after{c}") for c in (0, 1)])
+             .mapInArrow(_count, "word long, before long, context int, in0 boolean, in1 boolean")
+             .repartition("before", "word")  # one shuffle for both groupings
+             .groupBy("before", "word", "context").agg(F.max("in0").alias("in0"), F.max("in1").alias("in1"))
+             .groupBy("before", "word").agg(F.count_if("in0").alias("n0"), F.count_if("in1").alias("n1"))).cache()
+    # Each pair counts for its second word (contexts, n) and for its first (as_before, after).
+    counts = ["contexts", "n0", "n1", "as_before0", "as_before1", "after0", "after1"]
+    less = [F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) for n in ("n0", "n1")]
+    roles = [("word", [F.lit(1), F.col("n0") > 0, F.col("n1") > 0, *[F.lit(0)] * 4]),
+             ("before", [*[F.lit(0)] * 3, F.col("n0"), F.col("n1"), *less])]
+    words = (pairs.select(F.inline(F.array(*[F.struct(F.col(w).alias("word"), *[x.cast("double").alias(c) for c, x in zip(
+                 counts, values)]) for w, values in roles])))
+             .groupBy("word").agg(*[F.sum(c).alias(c) for c in counts])).cache()
+    totals = words.agg(F.count_if(F.col("contexts") > 0).alias("words"),
+                       *[F.sum(c).alias(c) for c in counts[:3]]).fillna(0).first().asDict()
+    shares = (pairs.filter(F.greatest("n0", "n1") >= MIN_PAIR)
+              .join(words.select(F.col("word").alias("before"), "as_before0", "as_before1"), "before")
+              .select("before", "word", *[(less[c] / F.greatest(F.col(f"as_before{c}"), F.lit(1))).alias(f"share{c}")
+                                          for c in (0, 1)]))
     columns = lambda df: {c: v.to_numpy() for c, v in zip(df.columns, df.toArrow().columns)}
-    words = as_word.join(as_before, "word", "left").fillna(0)
-    totals = as_word.agg(F.count("*").alias("words"), F.sum("contexts").alias("contexts"),
-                         F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).fillna(0).first().asDict()
-    often = pairs.filter(F.greatest("n0", "n1") >= MIN_PAIR).join(as_before.select(
-        F.col("word").alias("before"), "as_before0", "as_before1"), "before")
-    shares = often.select("pair", *[(less(c) / F.greatest(F.col(f"as_before{c}"), F.lit(1))).alias(f"share{c}")
-                                    for c in (0, 1)])
     model = _Model(columns(words.filter("n0 + n1 > 1")), columns(shares), totals)
+    words.unpersist()
     pairs.unpersist()
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
