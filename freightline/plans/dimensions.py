@@ -19,9 +19,8 @@ from pyspark.sql import types as T
 
 from freightline.functions.columns import blank_if_zeros
 from freightline.functions.dates import reformat_date
-from freightline.sources.sinks import (
-    merge_by_key, overwrite_table, read_before, table_dir, write_version,
-)
+from freightline.sources.buckets import BucketedTable
+from freightline.sources.sinks import overwrite_table, table_dir
 from freightline.sources.tables import conform_to_schema, read_table
 
 CUSTOMER_SCHEMA = T.StructType(
@@ -55,20 +54,15 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
     return conform_to_schema(out, CUSTOMER_SCHEMA)
 
 
-def merge_customer_dimension(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Customers present in the batch take exactly the batch's rows; others keep theirs."""
-    return merge_by_key(current, customer_dimension(batch), ["customer_id"])
-
-
 def apply_customer_batch(spark: SparkSession, root: str, batch: DataFrame,
                          version: int) -> DataFrame:
-    """Merge a customer extract into the dimension kept as snapshots under ``root``.
+    """Merge a customer extract into the dimension under ``root``, bucketed by customer.
 
-    Snapshot ``version`` is written from the newest snapshot before it, so a
-    replay of the same version rewrites the same table.
+    Customers in the batch take exactly the batch's rows; others keep theirs.
+    Only the buckets that the batch touches are rewritten, and a version that is
+    complete is not applied again.
     """
-    current = read_before(spark, root, CUSTOMER_SCHEMA, version)
-    return write_version(merge_customer_dimension(current, batch), root, version)
+    return BucketedTable(spark, root, CUSTOMER_SCHEMA, ["customer_id"], 16).merge(customer_dimension(batch), version)
 
 
 SALES_ORG_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in (

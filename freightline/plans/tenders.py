@@ -29,9 +29,8 @@ from freightline.functions.columns import concat_key, flag, safe_ratio
 from freightline.functions.dates import hours_between, iso_week_key, iso_week_label
 from freightline.operators.graph import connected_components
 from freightline.operators.relational import rows_at_extremes, top_per_group
-from freightline.sources.sinks import (
-    merge_by_key, overwrite_table, read_before, read_versions_before, table_dir, write_version,
-)
+from freightline.sources.buckets import BucketedTable
+from freightline.sources.sinks import merge_by_key, overwrite_table, table_dir
 from freightline.sources.tables import (
     TENDER_EVENTS_SCHEMA, conform_to_schema, read_table, table_path,
 )
@@ -611,20 +610,22 @@ def lane_network_components_job(spark: SparkSession, tables_dir: str) -> DataFra
     return lane_network_components(_events(spark, tables_dir))
 
 
-def apply_tender_batch(spark: SparkSession, root: str, batch: DataFrame,
-                       calendar: DataFrame, version: int) -> DataFrame:
-    """Merge ``batch`` into the tender fact kept as snapshots under ``root``.
+def apply_tender_batch(spark: SparkSession, root: str, batch: DataFrame, calendar: DataFrame,
+                       version: int, buckets: int = 64) -> DataFrame:
+    """Merge ``batch`` into the tender fact under ``root``.
 
-    ``root/events`` is an append-only store with one folder per batch
-    version; ``root/fact`` holds one snapshot per version.  Only the
-    tenders the batch touches are re-resolved, reading their earlier events
-    from the store.  Snapshot ``version`` is written from the store and fact
-    before it, so replaying a version after a failure rewrites the same
-    folders, and re-applying an already merged batch changes nothing.
+    ``root/events`` holds all events so far and ``root/fact`` the fact, both
+    bucketed by carrier and load.  Only the tenders in the batch are resolved
+    again, and only the buckets they lie in are read and written.  Both
+    tables skip a version that they already have, so a batch replayed after
+    a failure finishes what is missing and changes nothing else.
     """
-    history = read_versions_before(spark, f"{root}/events", batch.schema, version)
-    fact_schema = tender_fact(batch.limit(0), calendar).schema
-    fact = read_before(spark, f"{root}/fact", fact_schema, version)
-    merged = upsert_tender_fact(fact, history, batch, calendar)
-    write_version(batch, f"{root}/events", version)
-    return write_version(merged, f"{root}/fact", version)
+    keys = ["carrier_id", "load_id"]
+    events = BucketedTable(spark, f"{root}/events", batch.schema, keys, buckets)
+    fact = BucketedTable(spark, f"{root}/fact", tender_fact(batch.limit(0), calendar).schema, keys, buckets)
+    events.append(batch, version)
+    if not fact.is_complete(version):
+        touched = fact.touched(batch)
+        merged = upsert_tender_fact(fact.rows(touched, version), events.rows(touched, version), batch, calendar)
+        fact.replace(merged, touched, version)
+    return fact.rows()

@@ -8,11 +8,10 @@ Two write styles are offered:
 
 * :func:`overwrite_table` / :func:`overwrite_partitions` -- plain Parquet
   overwrites, for tables rebuilt in full or per report date.
-* :func:`write_version` / :func:`read_current` -- a table kept as numbered
-  snapshots.  A keyed merge reads the current snapshot and writes the next
-  one, so the input is never overwritten while it is read, a failed write
-  leaves the previous snapshot in place, and replaying a batch with the same
-  version number rewrites the same snapshot.
+* :func:`write_version` -- numbered snapshots of a small table.  A merge
+  reads one snapshot and writes the next, so the input is never overwritten
+  while it is read.  Tables much larger than a batch are merged by
+  :class:`freightline.sources.buckets.BucketedTable`.
 """
 
 from __future__ import annotations
@@ -104,7 +103,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> DataFr
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete ``v=N`` folders under ``root``, in order; none without a folder."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -118,37 +118,6 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    versions = _versions(spark, root)
-    return versions[-1] if versions else None
-
-
-def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest complete snapshot, or an empty table of ``schema``."""
-    version = current_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={version}")
-
-
-def read_before(spark: SparkSession, root: str, schema: T.StructType,
-                version: int) -> DataFrame:
-    """The newest complete snapshot older than ``version``, or an empty table."""
-    older = [v for v in _versions(spark, root) if v < version]
-    if not older:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={older[-1]}")
-
-
-def read_versions_before(spark: SparkSession, root: str, schema: T.StructType,
-                         version: int) -> DataFrame:
-    """The union of every complete snapshot older than ``version`` (an append-only store)."""
-    paths = [f"{root}/v={v}" for v in _versions(spark, root) if v < version]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
     """Write snapshot ``version`` (replacing a partial one) and read it back."""
     path = f"{root}/v={version}"

@@ -2,11 +2,11 @@
 
 Each stream keeps its running aggregates in Spark's state store (no
 watermark: late rows are never dropped) and emits the changed groups every
-micro-batch (update mode).  A ``foreachBatch`` sink upserts them into a
-result table kept as numbered snapshots: micro-batch ``n`` writes snapshot
-``n + 1`` from the newest snapshot before it.  After a failure Spark
-replays the unfinished micro-batch with the same number, which rewrites
-the same snapshot, so a restart from the checkpoint neither loses nor
+micro-batch (update mode).  A ``foreachBatch`` sink merges them into a
+result table bucketed by key: micro-batch ``n`` writes version ``n + 1``,
+and only the buckets that it touches.  After a failure Spark replays the
+unfinished micro-batch with the same number, and a version that is complete
+is not written again, so a restart from the checkpoint neither loses nor
 double-counts rows.
 """
 
@@ -22,22 +22,28 @@ from freightline.functions import codes
 from freightline.functions.columns import flag
 from freightline.functions.dates import fiscal_year, parse_date, week_monday
 from freightline.plans.costs import typed_charges
-from freightline.plans.shipments import on_time_rates
-from freightline.sources.sinks import read_before, read_current, write_version
+from freightline.sources.buckets import BucketedTable
 
+#: Buckets of the small result tables, and of the table of all shipments.
+RESULT_BUCKETS, SHIPMENT_BUCKETS = 4, 64
 
-def upsert_sink(root: str, keys: Sequence[str], schema: T.StructType
-                ) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function merging each micro-batch's groups into snapshots under ``root``."""
+
+def result_table(spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType) -> BucketedTable:
+    """The table that a stream keeps its results in."""
+    return BucketedTable(spark, root, schema, keys, RESULT_BUCKETS)
+
+
+def _held(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A micro-batch laid out by key and kept, so that steps which read it again don't repeat the stateful ones."""
+    return batch.repartition(*keys).persist()
+
+
+def upsert_sink(table: BucketedTable) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function merging each micro-batch's groups into ``table``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        current = read_before(spark, root, schema, version)
-        updated = batch.select(*schema.fieldNames())
-        touched = updated.select(*keys).distinct()
-        cond = [current[k].eqNullSafe(touched[k]) for k in keys]
-        merged = current.join(touched, cond, "left_anti").unionByName(updated)
-        write_version(merged, root, version)
+        batch = _held(batch, table.keys)
+        table.merge(batch, batch_id + 1)
+        batch.unpersist()
     return write
 
 
@@ -110,6 +116,7 @@ ON_TIME_SCHEMA = T.StructType([
     T.StructField("carrier_id", T.StringType()), T.StructField("week_start", T.DateType()),
     T.StructField("shipments", T.LongType()), T.StructField("on_time", T.LongType()),
     T.StructField("on_time_pct", T.DoubleType())])
+ON_TIME_KEYS = ["carrier_id", "week_start"]
 
 
 def shipment_state_stream(events: DataFrame) -> DataFrame:
@@ -120,35 +127,40 @@ def shipment_state_stream(events: DataFrame) -> DataFrame:
         F.min("carrier_id").alias("carrier_id"))
 
 
-def on_time_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """Upsert changed shipments, then recompute only the carrier-weeks they touch.
+def _on_time_counts(shipments: DataFrame, sign: int) -> DataFrame:
+    """What measured shipments add to their carrier-week, or with -1 take from it."""
+    return (shipments.filter(F.col("appointment").isNotNull() & F.col("delivered").isNotNull())
+            .select("carrier_id", week_monday("appointment").alias("week_start"), F.lit(sign).alias("shipments"),
+                    F.when(F.col("delivered") <= F.col("appointment"), sign).otherwise(0).alias("on_time")))
+
+
+def on_time_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    """Keeps ``root/shipments``, and with it the totals in ``root/result``.
 
-    A shipment whose appointment or carrier changed leaves its old
-    carrier-week, so both the old and the new week of every changed
-    shipment are recomputed from the shipment table.
+    A changed shipment leaves the carrier-week it was counted in and joins the
+    new one.  So each micro-batch takes the shipments' old state from the totals
+    and adds the new one, without reading any other shipment.
     """
-    shipments_root, result_root = f"{root}/shipments", f"{root}/result"
+    shipments = BucketedTable(spark, f"{root}/shipments", SHIPMENT_STATE_SCHEMA, ["shipment_id"], SHIPMENT_BUCKETS)
+    result = result_table(spark, f"{root}/result", ON_TIME_KEYS, ON_TIME_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         version = batch_id + 1
-        old = read_before(spark, shipments_root, SHIPMENT_STATE_SCHEMA, version)
-        changed = batch.select(*SHIPMENT_STATE_SCHEMA.fieldNames())
-        ids = changed.select("shipment_id").distinct()
-        before = old.join(ids, "shipment_id", "left_semi")
-        shipments = old.join(ids, "shipment_id", "left_anti").unionByName(changed)
-        shipments = write_version(shipments, shipments_root, version)
-        measured = F.col("appointment").isNotNull() & F.col("delivered").isNotNull()
-        weeks = (before.unionByName(changed).filter(measured)
-                 .select("carrier_id", week_monday("appointment").alias("week_start")).distinct())
-        dated = shipments.filter(measured).withColumn("week_start", week_monday("appointment"))
-        hit = [dated[k].eqNullSafe(weeks[k]) for k in ("carrier_id", "week_start")]
-        fresh = on_time_rates(dated.join(weeks, hit, "left_semi").drop("week_start"))
-        current = read_before(spark, result_root, ON_TIME_SCHEMA, version)
-        cond = [current[k].eqNullSafe(weeks[k]) for k in ("carrier_id", "week_start")]
-        merged = current.join(weeks, cond, "left_anti").unionByName(
-            fresh.select(*ON_TIME_SCHEMA.fieldNames()))
-        write_version(merged, result_root, version)
+        changed = _held(batch, ["shipment_id"])
+        shipments.merge(changed, version)
+        if not result.is_complete(version):
+            known = shipments.rows(shipments.touched(changed), version)
+            ids = changed.select(F.col("shipment_id").alias("changed_id")).distinct()
+            left = known.join(ids, F.col("shipment_id").eqNullSafe(F.col("changed_id")), "left_semi")
+            moves = _on_time_counts(left, -1).unionByName(_on_time_counts(changed, 1)).persist()
+            touched = result.touched(moves)
+            totals = (result.rows(touched, version).select(*moves.columns).unionByName(moves)
+                      .groupBy(*ON_TIME_KEYS).agg(F.sum("shipments").alias("shipments"), F.sum("on_time").alias("on_time"))
+                      .filter(F.col("shipments") > 0)
+                      .withColumn("on_time_pct", F.lit(100.0) * F.col("on_time") / F.col("shipments")))
+            result.replace(totals, touched, version)
+            moves.unpersist()
+        changed.unpersist()
     return write
 
 
@@ -187,31 +199,29 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
 
 
 def run_tender_acceptance(spark: SparkSession, source: str, root: str) -> DataFrame:
-    stream = tender_acceptance_stream(read_stream(spark, source))
-    run_stream(stream, upsert_sink(f"{root}/result", ["carrier_id", "week_start"],
-                                   TENDER_ACCEPTANCE_SCHEMA), f"{root}/checkpoint")
-    return read_current(spark, f"{root}/result", TENDER_ACCEPTANCE_SCHEMA)
+    table = result_table(spark, f"{root}/result", ["carrier_id", "week_start"], TENDER_ACCEPTANCE_SCHEMA)
+    run_stream(tender_acceptance_stream(read_stream(spark, source)), upsert_sink(table), f"{root}/checkpoint")
+    return table.rows()
 
 
 def run_charge_settlement(spark: SparkSession, source: str, root: str) -> DataFrame:
     agg, bad = charge_settlement_stream(read_stream(spark, source))
-    run_stream(agg, upsert_sink(f"{root}/result", ["fiscal_year", "cost_group"],
-                                CHARGE_SETTLEMENT_SCHEMA), f"{root}/checkpoint")
+    table = result_table(spark, f"{root}/result", ["fiscal_year", "cost_group"], CHARGE_SETTLEMENT_SCHEMA)
+    run_stream(agg, upsert_sink(table), f"{root}/checkpoint")
     quarantine = (bad.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{root}/quarantine")
                   .option("checkpointLocation", f"{root}/quarantine_checkpoint")
                   .trigger(availableNow=True).start())
     quarantine.awaitTermination()
-    return read_current(spark, f"{root}/result", CHARGE_SETTLEMENT_SCHEMA)
+    return table.rows()
 
 
 def run_shipment_on_time(spark: SparkSession, source: str, root: str) -> DataFrame:
-    run_stream(shipment_state_stream(read_stream(spark, source)), on_time_sink(root),
-               f"{root}/checkpoint")
-    return read_current(spark, f"{root}/result", ON_TIME_SCHEMA)
+    run_stream(shipment_state_stream(read_stream(spark, source)), on_time_sink(spark, root), f"{root}/checkpoint")
+    return result_table(spark, f"{root}/result", ON_TIME_KEYS, ON_TIME_SCHEMA).rows()
 
 
 def run_load_log_monitor(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
-    run_stream(load_log_stream(log), upsert_sink(f"{root}/result", ["table_name"],
-                                                 LOAD_LOG_SCHEMA), f"{root}/checkpoint")
-    return read_current(spark, f"{root}/result", LOAD_LOG_SCHEMA)
+    table = result_table(spark, f"{root}/result", ["table_name"], LOAD_LOG_SCHEMA)
+    run_stream(load_log_stream(log), upsert_sink(table), f"{root}/checkpoint")
+    return table.rows()
