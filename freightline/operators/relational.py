@@ -55,16 +55,17 @@ def concat_pivot(df: DataFrame, key: str | Sequence[str], attribute: str, value:
     ``wanted`` pairs an attribute code with its output column.  Each column
     holds the attribute's non-NULL values sorted and joined by ``sep``
     (repeats kept); an attribute with no value gives ''.  Only keys with at
-    least one wanted attribute get a row.  One aggregation, no join per
-    attribute.
+    least one wanted attribute get a row.  One aggregation and one sorted
+    list per key, whatever the number of columns.
     """
     keys = [key] if isinstance(key, str) else list(key)
     wanted = list(wanted)
     codes = [code for code, _ in wanted]
-    aggs = [F.array_join(F.array_sort(F.collect_list(
-                F.when(F.col(attribute) == code, F.col(value)))), sep).alias(name)
-            for code, name in wanted]
-    return df.filter(F.col(attribute).isin(*codes)).groupBy(*keys).agg(*aggs)
+    pair = F.struct(F.col(attribute).alias("code"), F.col(value).alias("text"))
+    per_key = (df.filter(F.col(attribute).isin(*codes)).groupBy(*keys)
+               .agg(F.array_sort(F.collect_list(F.when(F.col(value).isNotNull(), pair))).alias("_pairs")))
+    texts = lambda code: F.transform(F.filter("_pairs", lambda p: p["code"] == code), lambda p: p["text"])
+    return per_key.select(*keys, *[F.array_join(texts(code), sep).alias(name) for code, name in wanted])
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

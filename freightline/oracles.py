@@ -63,6 +63,9 @@ STATEMENTS = {
     "carrier_lane_dashboard": "carrier_lane_dashboard",
     "hierarchy_ancestor_closure": "hierarchy_ancestor_closure",
     "lane_network_components": "lane_network_components",
+    "product_attribute_decode": "product_attribute_decode",
+    "customer_group_on_time": "customer_group_on_time",
+    "master_data_release": "master_data_references",
 }
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")

@@ -26,6 +26,15 @@ NAMED_ATTRIBUTES = (
     ("SEGMENT", "segment"), ("CONCEPT", "concept"), ("SIZE_ID", "size_id"),
 )
 RAW_ID_ATTRIBUTES = ("SIZE_ID",)
+# Attributes whose value ids are decoded, in output order; each column has its attribute's name in lower case.
+DECODED_ATTRIBUTES = (
+    "SECTOR", "SUB_SECTOR", "CATEGORY", "SEGMENT", "BRAND", "FORM_GLOBL", "FORM_DET", "SUB_BRAND", "FL_SC_DET",
+    "UNIT_SZ_AS", "CB1", "PRIM_PK_TP", "TDC_VAL", "CB2", "CB3", "CB4", "CB5", "CB6", "CB7", "CSU_IND", "CUST_PURP",
+    "CUST_TYPE", "EVDAY_AVAI", "PTO_PROD", "GP1", "GP2", "GP3", "GP4", "GP5", "COUNT", "ART_BRAND", "REF_NREF",
+    "COLLECTION", "PROD_SIZE", "GENDER", "SHADE_CODE", "CONS_PK_SZ", "OUTLET", "LABEL", "CLR_SHD_NM", "COS_COL",
+    "FRQ_OF_USE", "USAGE")
+# Its value ids are sizes already.
+PLAIN_ATTRIBUTES = ("UNIT_SZ_AS",)
 PACKAGING_UNITS = ("GU", "IT", "SW", "CS", "SU", "PAL", "EA")
 LAUNCH_ATTRIBUTES = (("SHIPSTART_US", "ship_start_us"), ("SHIPSTART_CA", "ship_start_ca"))
 CODED_ATTRIBUTES = tuple((f"Z{n:02d}", f"z{n:02d}") for n in range(1, 29))
@@ -44,6 +53,20 @@ def product_attribute_pivot(values: DataFrame, attributes=NAMED_ATTRIBUTES,
     return concat_pivot(v, "material_id", "attribute", "_v", attributes)
 
 
+def decoded_attributes(values: DataFrame, labels: DataFrame, attributes=DECODED_ATTRIBUTES,
+                       plain=PLAIN_ATTRIBUTES) -> DataFrame:
+    """One row per material with the descriptions of its attributes' value ids.
+
+    A value id with several labels gives all their texts, one without a label none.
+    A material with any wanted attribute has a row, even if no id can be decoded.
+    """
+    wanted = F.col("attribute").isin(*attributes)
+    meaning = labels.filter(wanted & ~F.col("attribute").isin(*plain)).select("attribute", "value_id", "description")
+    texts = values.filter(wanted).join(meaning, ["attribute", "value_id"], "left").withColumn(
+        "text", F.when(F.col("attribute").isin(*plain), F.col("value_id")).otherwise(F.col("description")))
+    return concat_pivot(texts, "material_id", "attribute", "text", [(a, a.lower()) for a in attributes])
+
+
 def product_barcodes(units: DataFrame, units_wanted=PACKAGING_UNITS) -> DataFrame:
     return concat_pivot(units, "material_id", "unit", "barcode",
                         [(u, f"barcode_{u.lower()}") for u in units_wanted])
@@ -294,3 +317,7 @@ def unit_conversion_dimension_job(spark: SparkSession, tables_dir: str) -> DataF
     dim = unit_conversion_dimension(_t(spark, tables_dir, "materials"),
                                     _t(spark, tables_dir, "material_units"))
     return overwrite_table(dim, table_dir(spark, "unit_conversion"))
+
+
+def product_attribute_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decoded_attributes(_t(spark, tables_dir, "attribute_values"), _t(spark, tables_dir, "attribute_labels"))

@@ -164,6 +164,44 @@ def on_time_rates(shipments: DataFrame) -> DataFrame:
             .withColumn("on_time_pct", F.lit(100.0) * F.col("on_time") / F.col("shipments")))
 
 
+def customer_groups(customers: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds ``customer_group`` to customers (customer_name, account) by ordered name prefixes.
+
+    ``rules`` has priority, prefix and customer_group; the first rule whose prefix
+    starts the name applies.  A rule without a group stands for the customer's account.
+    Names without a rule stay as they are.
+    """
+    lengths = rules.agg(F.array_sort(F.collect_set(F.length("prefix")))).scalar()
+    names = customers.select("customer_name").filter("customer_name is not null").distinct()
+    starts = (names.withColumn("_lengths", lengths).select("customer_name", F.explode("_lengths").alias("_length"))
+              .select("customer_name", F.substring("customer_name", F.lit(1), F.col("_length")).alias("prefix")))
+    first = starts.join(rules, "prefix").groupBy("customer_name").agg(
+        F.min(F.struct("priority", "customer_group")).alias("_rule"))
+    return customers.join(first, "customer_name", "left").withColumn(
+        "customer_group", F.when(F.col("_rule").isNull(), F.col("customer_name"))
+        .otherwise(F.coalesce("_rule.customer_group", "account"))).drop("_rule")
+
+
+def customer_group_on_time(events: DataFrame, tenders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Monthly deliveries per customer group: shipments on time and late, and days late."""
+    known = (events.groupBy("shipment_id").agg(
+                 F.min(parse_date("first_appointment")).alias("appointment"),
+                 F.max(parse_date("actual_delivery")).alias("delivered"),
+                 F.min(F.when(F.col("ship_to").rlike("^[0-9]"), F.col("ship_to"))).alias("customer_id"))
+             .dropna(subset=["appointment", "delivered", "customer_id"]))
+    # Added up per customer first, so that the names join few rows.
+    late = F.col("delivered") > F.col("appointment")
+    per = known.groupBy("customer_id", F.trunc("appointment", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("shipments"), F.count_if(late).alias("late"),
+        F.sum(F.when(late, F.date_diff("delivered", "appointment")).otherwise(0)).alias("days_late"))
+    names = tenders.groupBy("customer_id").agg(F.min("customer_name").alias("customer_name"),
+                                               F.min("customer_l4_name").alias("account"))
+    total = per.join(customer_groups(names, rules), "customer_id", "left").groupBy("customer_group", "month").agg(
+        *[F.sum(c).alias(c) for c in ("shipments", "late", "days_late")])
+    return total.select("customer_group", "month", "shipments", (F.col("shipments") - F.col("late")).alias("on_time"), "late",
+                        (F.lit(100.0) * F.col("late") / F.col("shipments")).alias("late_pct"), "days_late")
+
+
 def on_time_by_carrier_week(events: DataFrame) -> DataFrame:
     return on_time_rates(measured_shipments(events))
 
@@ -202,3 +240,13 @@ def shipment_endpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def on_time_by_carrier_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return on_time_by_carrier_week(_events(spark, tables_dir))
+
+
+#: Name prefixes of retail customers with their group; None stands for the customer's account.
+CUSTOMER_PREFIXES = (("Copperleaf", None), ("Amberfield", "AMBERFIELD"), ("Brightwell", "BRIGHTWELL"), ("Dunmore", "DUNMORE"))
+
+
+def customer_group_on_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rules = spark.createDataFrame([(i, *r) for i, r in enumerate(CUSTOMER_PREFIXES)],
+                                  "priority int, prefix string, customer_group string")
+    return customer_group_on_time(_events(spark, tables_dir), read_table(spark, tables_dir, "tender_events"), rules)

@@ -8,11 +8,14 @@ import pytest
 
 from freightline import oracles
 from freightline.plans import (
-    awards, costs, dimensions, hierarchy, products, quality, shipments, tenders,
+    awards, costs, dimensions, hierarchy, products, quality, releases, shipments, tenders,
 )
 from tests.compare import assert_same_rows, duckdb_over
 
 JOBS = {
+    "product_attribute_decode": products.product_attribute_decode_job,
+    "customer_group_on_time": shipments.customer_group_on_time_job,
+    "master_data_release": releases.master_data_release_job,
     "tender_fact": tenders.tender_fact_job,
     "remap_service_codes": tenders.remap_service_codes_job,
     "tender_scorecard": tenders.tender_scorecard_job,
