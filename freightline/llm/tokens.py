@@ -93,7 +93,7 @@ class TokenTree:
         last, _ = self._leaf(max(start, stop - 1))
         old = "".join(self.parts[first:last + 1])
         text = old[:inner] + new + old[inner + stop - start:]
-        holds = lambda left, right: bool(_CUT.fullmatch(left[-1:] + right[:1], 1, 1))
+        holds = lambda left, right: bool(_CUT.match(left[-1:] + right[:1], 1))
         while first and not (text and (not self.parts[first - 1] or holds(self.parts[first - 1], text))
                              and self.parts[first - 1]):
             first -= 1

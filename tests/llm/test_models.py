@@ -82,6 +82,13 @@ def test_token_tree_equals_new_count(spark, documents):
             text = text[:a] + new + text[b:]
             tree.edit(a, b, new)
             assert "".join(tree.parts) == text and tree.total == count(text)
+    long = "some words and a number 4111 here\n" * 3000
+    tree = tokens.TokenTree(long, count)
+    segments, parts = tree.encoded, list(tree.parts)
+    tree.edit(50_000, 50_003, "new")
+    tree.edit(90_000, 90_900, "")
+    assert tree.encoded - segments <= 4 and sum(a is not b for a, b in zip(parts, tree.parts)) <= 6
+    assert tree.total == count("".join(tree.parts)) and len(parts) > 100
     got = tokens.token_counts(documents, path).collect()
     for x in random.Random(2).sample(got, 40):
         text = documents.filter(F.col("doc_id") == x.id).first().text
