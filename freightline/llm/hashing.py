@@ -133,3 +133,11 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text",
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def all_word_hashes(piece: pa.RecordBatch, text: str = "text", **settings) -> Words:
+    """Word hashes of a large piece, computed in small ones, which takes far less memory."""
+    parts = [word_hashes(p.column(text), **settings) for p in pieces([piece], text)]
+    ends = np.cumsum([0] + [len(p.hashes) for p in parts])
+    return Words(np.concatenate([p.hashes for p in parts]),
+                 np.concatenate([[0]] + [p.offsets[1:] + end for p, end in zip(parts, ends)]))

@@ -6,10 +6,11 @@ The network's vocabulary is the most frequent words of the whole corpus; all
 others share a fixed number of hashed classes.  A word's probability is that of
 its class times its share of the class, from counts of all words of the corpus.
 
-Training runs over all documents: each task improves the network on its own
-texts with numpy, and Spark averages the parameters, weighted by words.  So
-what is gathered grows with the corpus, while the network stays small enough to
-send to every task.
+Training predicts every word of all documents once.  Texts are dealt to shards of
+about equal size by their digest, so the result does not depend on how the table is
+laid out.  Each shard improves the network on its texts with numpy, and Spark
+averages the parameters, weighted by words.  So what is gathered grows with the
+corpus, while the network stays small enough to send to every task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm.hashing import Words, pieces, word_hashes
+from freightline.llm.hashing import Words, all_word_hashes, pieces, word_hashes
 from freightline.sources.sinks import keep
 
 #: Classes for frequent words and for all others, and one for beyond the text.
@@ -31,15 +32,19 @@ FREQUENT, OTHER = 96, 32
 CLASSES = FREQUENT + OTHER
 HIDDEN = 16
 AROUND = (-2, -1, 1, 2)
-#: Passes of averaging, and the share of words predicted in training: every 8th, at another start in each pass.
-ROUNDS, STRIDE = 2, 8
+#: Passes of averaging; each predicts every second word, the first pass the others than the second.
+ROUNDS = 2
+#: Words that train one copy of the network before the copies are averaged.
+SHARD_WORDS = 2_000_000
 RATE = 0.5
 #: Words scored at once, words in a training step, and rows in one matrix product.
-_AT_ONCE, _STEP, _ROWS = 1024, 120, 64
+_AT_ONCE, _STEP, _ROWS = 1024, 240, 64
 #: Bytes of text whose distinct words are looked up together in the counts.
 _PIECE = 8 << 20
 
-_SHAPES = ((len(AROUND), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+_SHAPES = ((len(AROUND) * (CLASSES + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+_LAYER = np.arange(len(AROUND)) * (CLASSES + 1)
+_ONES = np.ones(CLASSES, np.float32)
 
 
 def _unpack(flat: np.ndarray) -> list[np.ndarray]:
@@ -57,12 +62,18 @@ def _classes(words: Words, frequent: np.ndarray) -> np.ndarray:
     return out
 
 
-def _context(classes: np.ndarray, words: Words, at: np.ndarray) -> np.ndarray:
-    """Classes around the given words; places beyond their text have a class of their own."""
-    rows = np.searchsorted(words.offsets, at, "right") - 1
-    near = at[:, None] + np.array(AROUND)
-    inside = (near >= words.offsets[rows][:, None]) & (near < words.offsets[rows + 1][:, None])
-    return np.where(inside, classes[np.clip(near, 0, len(classes) - 1)], CLASSES)
+class _Line:
+    """Texts side by side, with places of a class of their own between them."""
+
+    def __init__(self, classes: np.ndarray, offsets: np.ndarray):
+        gap = max(AROUND)
+        self.places = np.arange(len(classes)) + gap * np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
+        self.classes = np.full(len(classes) + gap * len(offsets), CLASSES, np.uint8)
+        self.classes[self.places] = classes
+
+    def around(self, at: np.ndarray) -> np.ndarray:
+        """Rows of the network's first layer for the words around those numbered ``at``."""
+        return self.classes[self.places[at][:, None] + np.array(AROUND)] + _LAYER
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -75,34 +86,38 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _forward(net: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and scores of all classes, the best of which is 0."""
-    hidden = np.tanh(sum(net[0][k][context[:, k]] for k in range(len(AROUND))) + net[1])
-    out = _product(hidden, net[2]) + net[3]
-    out -= out.max(axis=1, keepdims=True)
+    """Hidden values and scores of all classes, none above 0."""
+    near = net[0].take(context.T, axis=0)
+    hidden = np.tanh(near[0] + near[1] + near[2] + near[3] + net[1])
+    out = _product(hidden, net[2])
+    out += net[3]
+    # Hidden values lie between -1 and 1, which bounds all scores at once; each row's best is only
+    # looked for where the bound may lie so far above it that nothing would be left of the row.
+    reach = np.abs(net[2]).sum(axis=0)
+    top = (net[3] + reach).max()
+    out -= top if top - (net[3] - reach).max() < 60 else out.max(axis=1, keepdims=True)
     return hidden, out
 
 
 def _log_probability(net: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> np.ndarray:
     out = _forward(net, context)[1]
     own = out[np.arange(len(target)), target]
-    return own - np.log(np.exp(out, out=out).sum(axis=1))
+    return own - np.log(np.exp(out, out=out) @ _ONES)
 
 
 def _learn(net: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> None:
     """One step of gradient descent on a batch."""
     hidden, out = _forward(net, context)
     wrong = np.exp(out, out=out)
-    wrong /= wrong.sum(axis=1, keepdims=True)
-    wrong[np.arange(len(target)), target] -= 1
-    wrong *= RATE / len(target)
+    wrong *= (RATE / len(target) / (wrong @ _ONES))[:, None]
+    wrong[np.arange(len(target)), target] -= RATE / len(target)
     back = (wrong @ net[2].T) * (1 - hidden ** 2)
     net[2] -= hidden.T @ wrong
     net[3] -= wrong.sum(axis=0)
     net[1] -= back.sum(axis=0)
-    for k in range(len(AROUND)):
-        one = np.zeros((len(target), CLASSES + 1), np.float32)
-        one[np.arange(len(target)), context[:, k]] = 1
-        net[0][k] -= one.T @ back * 4
+    cells = context[:, :, None] * HIDDEN + np.arange(HIDDEN)
+    change = np.bincount(cells.ravel(), np.repeat(back[:, None], len(AROUND), axis=1).ravel(), net[0].size)
+    net[0] -= (change * 4).reshape(net[0].shape)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,24 +157,45 @@ def _log_shares(words: DataFrame, counts: DataFrame, frequent: np.ndarray) -> Da
             .join(F.broadcast(totals), "group", "left").withColumn("log_share", F.log(part)))
 
 
+def _code(frequent: np.ndarray):
+    """Tasks over texts: the classes of each text's words, a byte for each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words = word_hashes(piece.column("text"), lower=True)
+            data = _classes(words, frequent).astype(np.uint8)
+            classes = pa.Array.from_buffers(pa.binary(), len(piece), [
+                None, pa.py_buffer(words.offsets.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([piece.column("digest"), pa.array(np.diff(words.offsets)), classes],
+                                             names=["digest", "n", "classes"])
+    return run
+
+
 def train(docs: DataFrame, frequent: np.ndarray, text_col: str = "text") -> np.ndarray:
-    """Parameters of the network, averaged over all tasks in each round."""
-    texts = docs.select(F.col(text_col).alias("text"))
+    """Parameters of the network, averaged over all shards in each round."""
+    # All columns take part in the digest, so copies of a text spread over the shards.
+    digest = F.xxhash64(text_col, *[c for c in docs.columns if c != text_col])
+    coded = keep(docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
+                 .mapInArrow(_code(frequent), "digest long, n long, classes binary").filter("n > 0"))
+    shards = 1 + (coded.agg(F.sum("n")).first()[0] or 0) // SHARD_WORDS
+    dealt = (coded.repartitionById(shards, F.pmod("digest", F.lit(shards)).cast("int"))
+             .sortWithinPartitions("digest", "classes").select("classes"))
     size = sum(int(np.prod(s)) for s in _SHAPES)
     flat = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
     for turn in range(ROUNDS):
-        sent = docs.sparkSession.sparkContext.broadcast((flat, frequent, turn))
+        sent = docs.sparkSession.sparkContext.broadcast((flat, turn))
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start, known, skip = sent.value
+            start, skip = sent.value
             net, seen = _unpack(start.copy()), 0
-            for piece in pieces(batches):
-                words = word_hashes(piece.column("text"), lower=True)
-                classes = _classes(words, known)
-                order = np.random.default_rng(skip).permutation(np.arange(skip, len(classes), STRIDE))
+            for piece in pieces(batches, "classes"):
+                texts = piece.column("classes")
+                bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+                classes = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+                line = _Line(classes, bounds)
+                order = np.random.default_rng(skip).permutation(np.arange(skip, len(classes), ROUNDS))
                 for i in range(0, len(order), _STEP):
                     at = order[i:i + _STEP]
-                    _learn(net, _context(classes, words, at), classes[at])
+                    _learn(net, line.around(at), classes[at])
                 seen += len(order)
             if seen:
                 values = np.concatenate([x.ravel() for x in net]).astype(np.float64)
@@ -167,7 +203,7 @@ def train(docs: DataFrame, frequent: np.ndarray, text_col: str = "text") -> np.n
                     [pa.array(np.arange(size)), pa.array(values * seen), pa.array(np.full(size, float(seen)))],
                     names=["place", "value", "weight"])
 
-        mean = (texts.mapInArrow(improve, "place long, value double, weight double").groupBy("place")
+        mean = (dealt.mapInArrow(improve, "place long, value double, weight double").groupBy("place")
                 .agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("place").toArrow())
         if len(mean):
             flat = mean.column("value").to_numpy().astype(np.float32)
@@ -205,11 +241,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         known, flat = sent.value
         net, task = _unpack(flat), TaskContext.get().partitionId() << 32
         for number, piece in enumerate(pieces(batches, size=_PIECE)):
-            words = word_hashes(piece.column("text"), lower=True)
+            words = all_word_hashes(piece, lower=True)
             classes, logs, rows = _classes(words, known), np.empty(len(words.hashes)), words.rows()
+            line = _Line(classes, words.offsets)
             for i in range(0, len(classes), _AT_ONCE):
                 at = np.arange(i, min(i + _AT_ONCE, len(classes)))
-                logs[at] = _log_probability(net, _context(classes, words, at), classes[at])
+                logs[at] = _log_probability(net, line.around(at), classes[at])
             rare = classes >= FREQUENT
             distinct, places = np.unique(words.hashes[rare], return_inverse=True)
             bounds = np.searchsorted(rows[rare], np.arange(len(piece) + 1)).astype(np.int32)

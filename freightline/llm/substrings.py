@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm.hashing import Words, pieces, word_hashes
+from freightline.llm.hashing import Words, all_word_hashes, pieces
 from freightline.sources.sinks import keep
 
 #: Words in a block: the shortest duplicate.
@@ -80,14 +80,6 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(text_col).alias("text"), digest.bitwiseAND(F.lit((1 << 31) - 1)).alias("own"))
 
 
-def _words(piece: pa.RecordBatch) -> Words:
-    """Word hashes of a large piece, computed in small ones, which takes far less memory."""
-    parts = [word_hashes(p.column("text")) for p in pieces([piece])]
-    ends = np.cumsum([0] + [len(p.hashes) for p in parts])
-    return Words(np.concatenate([p.hashes for p in parts]),
-                 np.concatenate([[0]] + [p.offsets[1:] + end for p, end in zip(parts, ends)]))
-
-
 def _keys(words: Words, at: np.ndarray, block: int) -> np.ndarray:
     return _sliding_min(words.ngrams(np.arange(len(words.hashes) - _GRAM + 1), _GRAM), block - _GRAM + 1)[at]
 
@@ -96,7 +88,7 @@ def _count_keys(block: int):
     """Tasks over texts: how many rows each frequent key will have in a piece, and a NULL key for all of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, size=_PIECE):
-            words = _words(piece)
+            words = all_word_hashes(piece)
             at = words.windows(block)
             if len(at):
                 key = _keys(words, at, block)
@@ -122,7 +114,7 @@ def _index(block: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, size=_PIECE):
             piece = piece.take(pc.sort_indices(piece, [("id", "ascending"), ("own", "ascending")]))
-            words = _words(piece)
+            words = all_word_hashes(piece)
             at = words.windows(block)
             if not len(at):
                 continue

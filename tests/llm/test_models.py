@@ -148,3 +148,12 @@ def test_every_word_has_its_own_probability(spark):
                                             counts=pseudo_likelihood.word_counts(corpus)).orderBy("id").collect()
     a, b, c = (r.log_likelihood for r in got)
     assert np.allclose([a - b, b - c], np.log([8 / 2, 2 / 1]))
+
+
+def test_scores_do_not_depend_on_the_layout(spark, documents, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "SHARD_WORDS", 20_000)  # several shards also for few documents
+    docs = documents.select("doc_id", "text")
+    docs = docs.union(docs.limit(5)).union(spark.createDataFrame([(-1, None), (-2, "word " * 100_000)], docs.schema))
+    a, b = ({(r.id, r.n_words): r["mean"] for r in pseudo_likelihood.score_documents(docs.repartition(n)).collect()} for n in (2, 7))
+    assert a.keys() == b.keys() and a[-1, 0] is None
+    assert all(abs(a[i] - b[i]) < 1e-4 for i in a if a[i] is not None)
