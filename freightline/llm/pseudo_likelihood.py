@@ -44,6 +44,7 @@ _PIECE = 8 << 20
 
 _SHAPES = ((len(AROUND) * (CLASSES + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 _LAYER = np.arange(len(AROUND)) * (CLASSES + 1)
+_CELLS = np.arange(_SHAPES[0][0] * HIDDEN).reshape(_SHAPES[0])
 _ONES = np.ones(CLASSES, np.float32)
 
 
@@ -115,9 +116,9 @@ def _learn(net: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> No
     net[2] -= hidden.T @ wrong
     net[3] -= wrong.sum(axis=0)
     net[1] -= back.sum(axis=0)
-    cells = context[:, :, None] * HIDDEN + np.arange(HIDDEN)
-    change = np.bincount(cells.ravel(), np.repeat(back[:, None], len(AROUND), axis=1).ravel(), net[0].size)
-    net[0] -= (change * 4).reshape(net[0].shape)
+    back *= 4
+    change = np.bincount(_CELLS.take(context.T, axis=0).ravel(), np.tile(back.ravel(), len(AROUND)), net[0].size)
+    net[0] -= change.reshape(net[0].shape)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
