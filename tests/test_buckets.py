@@ -90,6 +90,21 @@ def test_tender_batches_equal_one_run(spark, sf0001, tmp_path):
     assert rows_of(fact) == rows_of(tender_fact(events, calendar).select(*fact.columns))
 
 
+def test_tender_batches_drop_exact_duplicates_only(spark, sf0001, tmp_path):
+    """Events that differ in the stored service or in a column that the fact lacks stay apart, within and across batches."""
+    calendar = read_table(spark, sf0001, "ship_calendar")
+    event = (read_table(spark, sf0001, "tender_events").limit(1)
+             .withColumns({"load_id": F.lit("000000001"), "service": F.lit("TL"), "ship_date": F.lit("2019-01-07").cast("date"),
+                           "customer_id": F.lit(None).cast("string"), "customer_name": F.lit("x")}))
+    retired = event.withColumn("service", F.lit("TLX"))
+    moved = event.withColumns({"customer_id": F.lit("x"), "customer_name": F.lit(None).cast("string")})
+    first, second = event.union(event).union(retired), event.union(moved).union(moved)
+    apply_tender_batch(spark, str(tmp_path), first, calendar, 1, buckets=4)
+    fact = apply_tender_batch(spark, str(tmp_path), second, calendar, 2, buckets=4)
+    assert fact.count() == 3
+    assert rows_of(fact) == rows_of(tender_fact(first.union(second), calendar).select(*fact.columns))
+
+
 def test_on_time_totals_follow_shipments_that_move(spark, tmp_path):
     """Micro-batches written out by hand: shipments change carrier, week and outcome, and one batch comes twice."""
     day = lambda d: F.to_date(F.lit(f"2020-01-{d:02d}"))

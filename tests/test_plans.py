@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from freightline.plans import awards, costs, hierarchy, products, quality, shipments, tenders
@@ -44,6 +46,14 @@ def test_tender_resolution_shuffles_events_once(spark, sf0001):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_tender_merge_shuffles_no_whole_events(spark, sf0001, capsys):
+    events = spark.read.parquet(f"{sf0001}/tender_events.parquet")
+    cal = spark.read.parquet(f"{sf0001}/ship_calendar.parquet")
+    tenders.upsert_tender_fact(tenders.tender_fact(events, cal).limit(0), events, events, cal).explain("formatted")
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)]
+    assert widths and max(widths) <= len(tenders.FACT_COLUMNS) < len(events.columns)
+
+
 def test_hierarchy_links_read_the_paths_once(spark, sf0001):
     text = plan_text(hierarchy.hierarchy_links(spark.read.parquet(f"{sf0001}/hierarchy_paths.parquet")))
     assert text.count("FileScan") == 1
